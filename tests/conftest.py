@@ -65,8 +65,14 @@ def duck(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
+    import datetime as dt
+
     if v is None:
         return None
+    if v is pd.NaT:
+        return None
+    if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
+        return pd.Timestamp(v).isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
