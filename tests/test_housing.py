@@ -3,7 +3,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import compare_with_sql
-from tidewater.plans import property as P
+from tidewater.plans import housing as P
 
 CASES = [
     ("table_shape", "TABLE_SHAPE_SQL"),
