@@ -32,6 +32,7 @@ def spark():
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tidewater-test-warehouse-"))
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
