@@ -113,3 +113,54 @@ def to_vector(df: DataFrame, features: list[tuple[str, Column]], out: str = "fea
 
     arr = F.array(*[e.cast("double") for _, e in features])
     return df.select(*keep, array_to_vector(arr).alias(out))
+
+
+def sql_text(value: str) -> str:
+    """A Spark SQL string literal for ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_category(col: str, is_bool: bool = False) -> str:
+    c = f"`{col}`"
+    if is_bool:
+        return f"(CASE WHEN {c} IS NULL THEN NULL WHEN {c} THEN 'True' ELSE 'False' END)"
+    return f"CAST({c} AS STRING)"
+
+
+def sql_indicators(col: str, categories: list[str], prefix: str, drop_first: bool,
+                   is_bool: bool = False, filled: str | None = None) -> list[tuple[str, str]]:
+    """(name, SQL) 1.0/0.0 indicators; unseen or null values give zeros."""
+    text = sql_category(col, is_bool)
+    if filled is not None:
+        text = f"coalesce({text}, {sql_text(filled)})"
+    cats = categories[1:] if drop_first else categories
+    return [(f"{prefix}{v}", f"(CASE WHEN {text} = {sql_text(v)} THEN 1.0 ELSE 0.0 END)") for v in cats]
+
+
+def sql_standardized(col: str, st: NumericStats) -> str:
+    mean, std = st.mean[col], st.std[col]
+    x = f"CAST(`{col}` AS DOUBLE)"
+    if mean is None:
+        return "CAST(NULL AS DOUBLE)"
+    if not std:
+        return f"(CASE WHEN {x} IS NOT NULL THEN 0.0 END)"
+    return f"(({x} - {float(mean)!r}) / {float(std)!r})"
+
+
+def sql_min_max(col: str, st: NumericStats) -> str:
+    lo, hi = st.lo[col], st.hi[col]
+    x = f"CAST(`{col}` AS DOUBLE)"
+    if lo is None:
+        return "CAST(NULL AS DOUBLE)"
+    if hi == lo:
+        return f"(CASE WHEN {x} IS NOT NULL THEN 0.0 END)"
+    return f"(({x} - {float(lo)!r}) / {float(hi - lo)!r})"
+
+
+def encoding_stages(features: list[tuple[str, str]], out: str = "features"):
+    """Persistable ML stages: one SQL projection of the named features and a vector assembler."""
+    from pyspark.ml.feature import SQLTransformer, VectorAssembler
+
+    select = ", ".join(f"{sql} AS `_f_{name}`" for name, sql in features)
+    return [SQLTransformer(statement=f"SELECT *, {select} FROM __THIS__"),
+            VectorAssembler(inputCols=[f"_f_{n}" for n, _ in features], outputCol=out, handleInvalid="keep")]
