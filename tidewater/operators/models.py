@@ -76,11 +76,18 @@ def hash_folds(df: DataFrame, key: str, k: int, seed: int | str, fold_col: str =
     return ranked.withColumn(fold_col, F.pmod(F.col("_pos"), F.lit(k)).cast("int")).drop("_h", "_pos")
 
 
-def f1_from(pred: DataFrame, label: str = "label", prediction: str = "prediction") -> float:
+def f1_from(pred: DataFrame, label: str = "label", prediction: str = "prediction",
+            weight: str | None = None) -> float:
+    """F1 of class 1; rows count ``weight`` times when a multiplicity column is given."""
     y, p = F.col(label), F.col(prediction)
-    r = pred.agg(F.count_if((y == 1) & (p == 1)).alias("tp"), F.count_if((y == 0) & (p == 1)).alias("fp"),
-                 F.count_if((y == 1) & (p == 0)).alias("fn")).collect()[0]
-    den = 2 * r["tp"] + r["fp"] + r["fn"]
+    w = F.col(weight) if weight else F.lit(1.0)
+
+    def total(cond):
+        return F.sum(F.when(cond, w).otherwise(F.lit(0.0)))
+
+    r = pred.agg(total((y == 1) & (p == 1)).alias("tp"), total((y == 0) & (p == 1)).alias("fp"),
+                 total((y == 1) & (p == 0)).alias("fn")).collect()[0]
+    den = 2 * (r["tp"] or 0) + (r["fp"] or 0) + (r["fn"] or 0)
     return 2 * r["tp"] / den if den else 0.0
 
 

@@ -76,26 +76,55 @@ def split_rows(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEE
     return stratified_hash_split(rows, "visit_id", LABEL, 0.1, seed)
 
 
+RAW = NUMERIC + CATEGORICAL
+WEIGHT = "_n"
+
+
+def compress(df: DataFrame, keys: list[str] = (), features: list[str] = RAW) -> DataFrame:
+    """Distinct (keys, raw features, label) with their multiplicity in ``_n``.
+
+    Models fitted with ``_n`` as row weight reach the same optimum as on the
+    expanded rows, and the compressed table is bounded by the number of
+    distinct feature combinations however many visits there are.
+    """
+    return df.groupBy(*keys, *features, LABEL).agg(F.count(F.lit(1)).cast("double").alias(WEIGHT))
+
+
 def encoded(df: DataFrame, enc: ConversionEncoding) -> DataFrame:
     """Rows with a ``features`` vector and a double ``label``."""
     model = PipelineModel(stages=enc.stages())
     return model.transform(df).withColumn("label", F.col(LABEL).cast("double"))
 
 
+def weighted(estimator, weight: str = WEIGHT):
+    return estimator.setWeightCol(weight) if hasattr(estimator, "setWeightCol") else estimator
+
+
 def conversion_baseline(spark: SparkSession, data_dir: str, c: float = 1.0) -> DataFrame:
     """Logistic regression on standardised pages alone; confusion counts and F1 per split."""
     data = split_rows(spark, data_dir)
     train = data.where(F.col("split") == "train")
     enc = ConversionEncoding(train, ["total_pages_visited"], [])
-    feats = encoded(data, enc).persist()
-    n = feats.where(F.col("split") == "train").count()
+    feats = encoded(compress(data, ["split"], ["total_pages_visited"]), enc).persist()
+    train_f = feats.where(F.col("split") == "train")
+    n = train_f.agg(F.sum(WEIGHT)).collect()[0][0]
     lr = LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False, maxIter=200,
-                            tol=1e-10)
-    model = lr.fit(feats.where(F.col("split") == "train"))
+                            tol=1e-10, weightCol=WEIGHT)
+    model = lr.fit(train_f)
     pred = model.transform(feats).withColumn("predicted", (vector_to_array("probability")[1] > 0.5).cast("int"))
-    out = confusion_long(pred, LABEL, "predicted", ["split"])
-    result = out.select("split", F.col("actual").cast("int"), F.col("predicted").cast("int"), "rows", "f1")
-    return result
+    y, p = F.col(LABEL).cast("int"), F.col("predicted")
+    counts = pred.groupBy("split").agg(
+        *[F.sum(F.when((y == a) & (p == b), F.col(WEIGHT)).otherwise(0.0)).alias(f"c{a}{b}") for a in (0, 1)
+          for b in (0, 1)]).collect()
+    rows = []
+    for r in counts:
+        tp, fp, fn = r["c11"], r["c01"], r["c10"]
+        f1 = 2 * tp / (2 * tp + fp + fn) if (2 * tp + fp + fn) else None
+        for a in (0, 1):
+            for b in (0, 1):
+                rows.append((r["split"], a, b, int(r[f"c{a}{b}"]), f1))
+    feats.unpersist()
+    return spark.createDataFrame(rows, "split string, actual int, predicted int, rows bigint, f1 double")
 
 
 def _lda_candidate(shrinkage: float):
@@ -103,20 +132,23 @@ def _lda_candidate(shrinkage: float):
 
 
 class _MomentLDA:
-    """Two-class linear discriminant fitted from per-class moments (an estimator-like helper)."""
+    """Two-class linear discriminant fitted from weighted per-class moments (an estimator-like helper)."""
 
     def __init__(self, shrinkage: float = 0.0):
         self.shrinkage = shrinkage
 
-    def fit(self, df: DataFrame):
-        from pyspark.ml.functions import vector_to_array as v2a
+    def setWeightCol(self, col: str) -> "_MomentLDA":
+        self.weight = col
+        return self
 
-        probe = df.select(F.size(v2a("features")).alias("p")).limit(1).collect()
+    def fit(self, df: DataFrame):
+        probe = df.select(F.size(vector_to_array("features")).alias("p")).limit(1).collect()
         p = probe[0]["p"] if probe else 0
-        arr = v2a("features")
-        per_class = moments_by(df, [arr[i] for i in range(p)], F.lit(0.0), ["label"])
-        w, b, classes = lda_fit(per_class, self.shrinkage)
-        return _LDAModel(w, b, classes[1][0], p)
+        arr = vector_to_array("features")
+        w = F.col(getattr(self, "weight", WEIGHT)) if getattr(self, "weight", None) else None
+        per_class = moments_by(df, [arr[i] for i in range(p)], F.lit(0.0), ["label"], weight=w)
+        coef, b, classes = lda_fit(per_class, self.shrinkage)
+        return _LDAModel(coef, b, classes[1][0], p)
 
 
 class _LDAModel:
@@ -124,9 +156,7 @@ class _LDAModel:
         self.w, self.b, self.positive, self.p = w, b, positive, p
 
     def transform(self, df: DataFrame) -> DataFrame:
-        from pyspark.ml.functions import vector_to_array as v2a
-
-        arr = v2a("features")
+        arr = vector_to_array("features")
         score = F.lit(float(self.b))
         for i in range(self.p):
             score = score + arr[i] * F.lit(float(self.w[i]))
@@ -135,22 +165,23 @@ class _LDAModel:
 
 
 def search_candidates() -> list[Candidate]:
-    """The classifier families and their parameter grids."""
+    """The classifier families and their parameter grids (each fit uses row multiplicities)."""
     cands: list[Candidate] = []
-    cands += grid("logistic_regression", lambda regParam: LogisticRegression(regParam=regParam, maxIter=100),
+    cands += grid("logistic_regression", lambda regParam: weighted(LogisticRegression(regParam=regParam, maxIter=100)),
                   {"regParam": [0.0, 0.01, 0.1]})
-    cands += grid("linear_svm", lambda regParam: LinearSVC(regParam=regParam, maxIter=50),
+    cands += grid("linear_svm", lambda regParam: weighted(LinearSVC(regParam=regParam, maxIter=50)),
                   {"regParam": [0.0001, 0.01]})
-    cands += grid("linear_discriminant", _lda_candidate, {"shrinkage": [0.0, 0.1]})
-    cands += grid("decision_tree", lambda maxDepth, minInstancesPerNode: DecisionTreeClassifier(
-        maxDepth=maxDepth, minInstancesPerNode=minInstancesPerNode), {"maxDepth": [3, 6], "minInstancesPerNode": [1, 20]})
-    cands += grid("random_forest", lambda numTrees, maxDepth: RandomForestClassifier(
-        numTrees=numTrees, maxDepth=maxDepth, seed=DEFAULT_SEED), {"numTrees": [20], "maxDepth": [5, 8]})
-    cands += grid("extra_trees", lambda numTrees, maxDepth: RandomForestClassifier(
-        numTrees=numTrees, maxDepth=maxDepth, bootstrap=False, featureSubsetStrategy="sqrt", seed=DEFAULT_SEED),
+    cands += grid("linear_discriminant", lambda shrinkage: weighted(_lda_candidate(shrinkage)),
+                  {"shrinkage": [0.0, 0.1]})
+    cands += grid("decision_tree", lambda maxDepth, minInstancesPerNode: weighted(DecisionTreeClassifier(
+        maxDepth=maxDepth, minInstancesPerNode=minInstancesPerNode)), {"maxDepth": [3, 6], "minInstancesPerNode": [1, 20]})
+    cands += grid("random_forest", lambda numTrees, maxDepth: weighted(RandomForestClassifier(
+        numTrees=numTrees, maxDepth=maxDepth, seed=DEFAULT_SEED)), {"numTrees": [20], "maxDepth": [5, 8]})
+    cands += grid("extra_trees", lambda numTrees, maxDepth: weighted(RandomForestClassifier(
+        numTrees=numTrees, maxDepth=maxDepth, bootstrap=False, featureSubsetStrategy="sqrt", seed=DEFAULT_SEED)),
         {"numTrees": [20], "maxDepth": [6]})
-    cands += grid("gradient_boosting", lambda maxIter, maxDepth: GBTClassifier(
-        maxIter=maxIter, maxDepth=maxDepth, seed=DEFAULT_SEED), {"maxIter": [20], "maxDepth": [3, 5]})
+    cands += grid("gradient_boosting", lambda maxIter, maxDepth: weighted(GBTClassifier(
+        maxIter=maxIter, maxDepth=maxDepth, seed=DEFAULT_SEED)), {"maxIter": [20], "maxDepth": [3, 5]})
     return cands
 
 
@@ -162,6 +193,10 @@ def _memo_key(spark: SparkSession, data_dir: str, seed) -> tuple:
     return (spark.sparkContext.applicationId, data_dir.rstrip("/"), str(seed))
 
 
+def _wf1(pred: DataFrame) -> float:
+    return f1_from(pred, weight=WEIGHT)
+
+
 def run_search(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED, folds: int = 3) -> dict:
     """Cross-validated search (memoised per session and input folder)."""
     key = _memo_key(spark, data_dir, seed)
@@ -171,22 +206,23 @@ def run_search(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEE
     data = split_rows(spark, data_dir, seed)
     train = data.where(F.col("split") == "train")
     enc = ConversionEncoding(train)
-    feats = encoded(data, enc).select("visit_id", "split", LABEL, "label", "features")
-    train_f = stratified_folds(feats.where(F.col("split") == "train"), "visit_id", LABEL, folds, seed).persist()
-    test_f = feats.where(F.col("split") == "test").persist()
+    folded = stratified_folds(train, "visit_id", LABEL, folds, seed)
+    train_f = encoded(compress(folded, ["fold"]), enc).persist()
+    full_f = encoded(compress(train), enc).persist()
+    test_f = encoded(compress(data.where(F.col("split") == "test")), enc).persist()
     cands = search_candidates()
-    cross_validate(cands, train_f, folds, f1_from, WORKERS)
+    cross_validate(cands, train_f, folds, _wf1, WORKERS)
     ranks = rank_within_family(cands)
     best = [c for c in cands if ranks[c.order] == 1]
 
     def refit(c: Candidate):
-        model = c.build().fit(train_f)
-        return c.order, f1_from(model.transform(train_f)), f1_from(model.transform(test_f))
+        model = c.build().fit(full_f)
+        return c.order, _wf1(model.transform(full_f)), _wf1(model.transform(test_f))
 
     refits = {o: (a, b) for o, a, b in run_parallel([lambda c=c: refit(c) for c in best], WORKERS)}
     result = {"candidates": cands, "ranks": ranks, "refits": refits, "encoding": enc}
-    train_f.unpersist()
-    test_f.unpersist()
+    for d in (train_f, full_f, test_f):
+        d.unpersist()
     with _MEMO_LOCK:
         _SEARCH_MEMO[key] = result
     return result
@@ -227,8 +263,7 @@ def conversion_scoring(spark: SparkSession, data_dir: str, output_csv: str | Non
     visits = load_visits(spark, data_dir)
     fit_rows = model_rows(visits)
     enc = ConversionEncoding(fit_rows)
-    fitted = encoded(fit_rows, enc)
-    model = cand.build().fit(fitted)
+    model = cand.build().fit(encoded(compress(fit_rows), enc))
     unlabelled = visits.where(F.col(LABEL).isNull())
     pred = model.transform(PipelineModel(stages=enc.stages()).transform(unlabelled))
     out = pred.select("visit_id", F.col("prediction").cast("int").alias("converted"))
@@ -250,27 +285,27 @@ def _fit_validation_split(spark: SparkSession, data_dir: str, seed):
     data = split_rows(spark, data_dir, seed)
     train = data.where(F.col("split") == "train").drop("split")
     inner = stratified_hash_split(train, "visit_id", LABEL, 0.1, seed, "part")
-    fit_rows = inner.where(F.col("part") == "train")
     enc = ConversionEncoding(data.where(F.col("split") == "train"))
-    fit_f = encoded(fit_rows, enc).persist()
-    val_f = encoded(inner.where(F.col("part") == "test"), enc).persist()
-    test_f = encoded(data.where(F.col("split") == "test"), enc).persist()
-    return fit_f, val_f, test_f
+    fit_rows = inner.where(F.col("part") == "train")
+    val_f = encoded(compress(inner.where(F.col("part") == "test")), enc).persist()
+    test_f = encoded(compress(data.where(F.col("split") == "test")), enc).persist()
+    return fit_rows, enc, val_f, test_f
 
 
 def conversion_weight_sweep(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Linear SVM with class weights (w, 1 - w) for w = 0.00..0.99; best validation F1 chosen."""
-    fit_f, val_f, test_f = _fit_validation_split(spark, data_dir, seed)
+    fit_rows, enc, val_f, test_f = _fit_validation_split(spark, data_dir, seed)
+    fit_f = encoded(compress(fit_rows), enc).persist()
     weights = [round(i / 100, 2) for i in range(100)]
 
     def one(w: float):
-        weighted = fit_f.withColumn("_w", F.when(F.col("label") == 0, F.lit(w)).otherwise(F.lit(1.0 - w)))
-        model = LinearSVC(regParam=0.0001, maxIter=50, weightCol="_w").fit(weighted)
-        return w, f1_from(model.transform(val_f)), model
+        data = fit_f.withColumn("_w", F.col(WEIGHT) * F.when(F.col("label") == 0, F.lit(w)).otherwise(F.lit(1.0 - w)))
+        model = LinearSVC(regParam=0.0001, maxIter=20, weightCol="_w").fit(data)
+        return w, _wf1(model.transform(val_f)), model
 
     results = run_parallel([lambda w=w: one(w) for w in weights], 8)
     best = max(results, key=lambda r: (r[1], -r[0]))
-    f1_test = f1_from(best[2].transform(test_f))
+    f1_test = _wf1(best[2].transform(test_f))
     rows = [(w, f1, w == best[0], f1_test if w == best[0] else None) for w, f1, _ in results]
     for d in (fit_f, val_f, test_f):
         d.unpersist()
@@ -278,84 +313,89 @@ def conversion_weight_sweep(spark: SparkSession, data_dir: str, seed: int | str
 
 
 def conversion_holdout_sweep(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
-    """Boosted trees with early stopping on a holdout share f = 0.10..0.49 of the fit rows."""
-    fit_f, val_f, test_f = _fit_validation_split(spark, data_dir, seed)
-    n = fit_f.count()
-    ranked = dense_index(fit_f.withColumn("_h", seeded_hash("visit_id", f"{seed}:holdout")), ["_h", "visit_id"],
+    """Boosted trees with early stopping on a holdout share f = 0.10..0.49 of the fit rows.
+
+    Fit rows are ranked once by a seeded hash; the holdout of share f is the
+    first floor(f n) of them, and each fit runs on the rows compressed by
+    (holdout flag, features, label).
+    """
+    fit_rows, enc, val_f, test_f = _fit_validation_split(spark, data_dir, seed)
+    n = fit_rows.count()
+    ranked = dense_index(fit_rows.withColumn("_h", seeded_hash("visit_id", f"{seed}:holdout")), ["_h", "visit_id"],
                          "_pos", n_rows=n).persist()
     shares = [round(0.10 + i / 100, 2) for i in range(40)]
 
     def one(f: float):
         cut = exact_count(n, f, "floor")
-        staged = ranked.withColumn("_holdout", F.col("_pos") < cut)
-        gbt = GBTClassifier(maxIter=60, maxDepth=3, stepSize=0.1, seed=DEFAULT_SEED,
+        staged = encoded(compress(ranked.withColumn("_holdout", F.col("_pos") < cut), ["_holdout"]), enc)
+        gbt = GBTClassifier(maxIter=30, maxDepth=3, stepSize=0.1, seed=DEFAULT_SEED, weightCol=WEIGHT,
                             validationIndicatorCol="_holdout", validationTol=0.001)
         model = gbt.fit(staged)
-        return f, model.getNumTrees, f1_from(model.transform(val_f)), model
+        return f, model.getNumTrees, _wf1(model.transform(val_f)), model
 
     results = run_parallel([lambda f=f: one(f) for f in shares], 8)
     best = max(results, key=lambda r: (r[2], -r[0]))
-    f1_test = f1_from(best[3].transform(test_f))
+    f1_test = _wf1(best[3].transform(test_f))
     rows = [(f, int(t), f1, f == best[0], f1_test if f == best[0] else None) for f, t, f1, _ in results]
-    for d in (fit_f, val_f, test_f, ranked):
+    for d in (val_f, test_f, ranked):
         d.unpersist()
     return spark.createDataFrame(rows, "holdout double, trees int, f1_val double, chosen boolean, f1_test double")
 
 
 def _train_test_features(spark: SparkSession, data_dir: str, seed):
+    """Compressed training rows and per-visit test rows, encoded on the training rows."""
     data = split_rows(spark, data_dir, seed)
-    enc = ConversionEncoding(data.where(F.col("split") == "train"))
-    feats = encoded(data, enc).select("visit_id", "split", LABEL, "label", "features")
-    return feats.where(F.col("split") == "train").persist(), feats.where(F.col("split") == "test").persist()
+    train = data.where(F.col("split") == "train")
+    enc = ConversionEncoding(train)
+    test = encoded(data.where(F.col("split") == "test"), enc).select("visit_id", LABEL, "label", "features")
+    return train, enc, test.persist()
 
 
 def _prob(col: str = "probability") -> Column:
     return vector_to_array(col)[1]
 
 
+def _strip(df: DataFrame) -> DataFrame:
+    return df.drop("rawPrediction", "probability", "prediction")
+
+
 def stacking_ensemble(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED, folds: int = 5) -> DataFrame:
     """Base models' out-of-fold probabilities feed a final logistic regression."""
     from pyspark.ml.feature import VectorAssembler
 
     ensure_checkpoint_dir(spark)
-    train, test = _train_test_features(spark, data_dir, seed)
-    train = stratified_folds(train, "visit_id", LABEL, folds, seed).persist()
+    train, enc, test = _train_test_features(spark, data_dir, seed)
+    folded = encoded(compress(stratified_folds(train, "visit_id", LABEL, folds, seed), ["fold"]), enc).persist()
+    full = encoded(compress(train), enc).persist()
     bases = [
-        ("lr", lambda: LogisticRegression(maxIter=100)),
-        ("rf", lambda: RandomForestClassifier(numTrees=20, maxDepth=6, seed=DEFAULT_SEED)),
-        ("gbt", lambda: GBTClassifier(maxIter=20, maxDepth=3, seed=DEFAULT_SEED)),
+        ("lr", lambda: LogisticRegression(maxIter=100, weightCol=WEIGHT)),
+        ("rf", lambda: RandomForestClassifier(numTrees=20, maxDepth=6, seed=DEFAULT_SEED, weightCol=WEIGHT)),
+        ("gbt", lambda: GBTClassifier(maxIter=20, maxDepth=3, seed=DEFAULT_SEED, weightCol=WEIGHT)),
     ]
-
-    def oof(name, build):
-        parts = []
-        for f in range(folds):
-            m = build().fit(train.where(F.col("fold") != f))
-            parts.append(m.transform(train.where(F.col("fold") == f)).select("visit_id", _prob().alias(name)))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out.checkpoint(eager=True)
-
-    def full(name, build):
-        m = build().fit(train)
-        return m.transform(test).select("visit_id", _prob().alias(name)).checkpoint(eager=True)
-
-    oofs = run_parallel([lambda n=n, b=b: oof(n, b) for n, b in bases], WORKERS)
-    fulls = run_parallel([lambda n=n, b=b: full(n, b) for n, b in bases], WORKERS)
     names = [n for n, _ in bases]
-    meta_train = train.select("visit_id", "label")
-    for o in oofs:
-        meta_train = meta_train.join(o, "visit_id")
-    meta_test = test.select("visit_id", "label")
-    for o in fulls:
-        meta_test = meta_test.join(o, "visit_id")
-    assembler = VectorAssembler(inputCols=names, outputCol="features")
-    final = LogisticRegression(maxIter=100).fit(assembler.transform(meta_train))
-    pred = final.transform(assembler.transform(meta_test)).withColumn("probability", _prob())
-    pred = pred.withColumn("predicted", (F.col("probability") > 0.5).cast("int"))
+
+    def out_of_fold(f: int) -> DataFrame:
+        part = folded.where(F.col("fold") == f)
+        rest = folded.where(F.col("fold") != f)
+        for name, build in bases:
+            part = _strip(build().fit(rest).transform(part).withColumn(name, _prob()))
+        return part.select("label", WEIGHT, *names).checkpoint(eager=True)
+
+    parts = run_parallel([lambda f=f: out_of_fold(f) for f in range(folds)], WORKERS)
+    meta_train = parts[0]
+    for q in parts[1:]:
+        meta_train = meta_train.unionByName(q)
+    scored = test
+    for name, build in bases:
+        scored = _strip(build().fit(full).transform(scored).withColumn(name, _prob()))
+    assembler = VectorAssembler(inputCols=names, outputCol="_meta")
+    final = LogisticRegression(maxIter=100, featuresCol="_meta", weightCol=WEIGHT).fit(assembler.transform(meta_train))
+    pred = final.transform(assembler.transform(scored.drop("features"))).withColumn("probability", _prob())
+    pred = pred.withColumn("predicted", (F.col("probability") > 0.5).cast("int")).select(
+        "visit_id", "label", "probability", "predicted").checkpoint(eager=True)
     f1 = f1_from(pred, "label", "predicted")
-    train.unpersist()
-    test.unpersist()
+    for d in (folded, full, test):
+        d.unpersist()
     return pred.select("visit_id", "probability", "predicted", F.lit(f1).cast("double").alias("f1_test"))
 
 
@@ -364,29 +404,29 @@ def balanced_bagging(spark: SparkSession, data_dir: str, members: int = 10, seed
     """Trees on all positives plus an equal random draw of negatives each; majority vote."""
     from tidewater.operators.rows import at_or_below, smallest_k_cutoff
 
-    train, test = _train_test_features(spark, data_dir, seed)
-    n_pos = train.where(F.col("label") == 1).count()
-    negatives = train.where(F.col("label") == 0)
+    ensure_checkpoint_dir(spark)
+    train, enc, test = _train_test_features(spark, data_dir, seed)
+    positives = train.where(F.col(LABEL) == 1)
+    n_pos = positives.count()
+    negatives = train.where(F.col(LABEL) == 0)
 
     def member(b: int):
         hashed = negatives.withColumn("_h", seeded_hash("visit_id", b))
         cut = smallest_k_cutoff(hashed, "_h", "visit_id", n_pos)
-        sample = hashed.where(at_or_below("_h", "visit_id", cut)).drop("_h").unionByName(
-            train.where(F.col("label") == 1))
-        model = DecisionTreeClassifier(maxDepth=max_depth, seed=b).fit(sample)
-        return model.transform(test).select("visit_id", F.col("prediction").cast("int").alias(f"m{b}"))
-
-    votes_parts = run_parallel([lambda b=b: member(b) for b in range(members)], WORKERS)
-    joined = test.select("visit_id", "label")
-    for v in votes_parts:
-        joined = joined.join(v, "visit_id")
+        sample = hashed.where(at_or_below("_h", "visit_id", cut)).drop("_h").unionByName(positives)
+        model = DecisionTreeClassifier(maxDepth=max_depth, seed=b, weightCol=WEIGHT).fit(
+            encoded(compress(sample), enc))
+        return model
+
+    models = run_parallel([lambda b=b: member(b) for b in range(members)], WORKERS)
+    scored = test
+    for b, m in enumerate(models):
+        scored = _strip(m.transform(scored).withColumn(f"m{b}", F.col("prediction").cast("int")))
     votes = sum((F.col(f"m{b}") for b in range(1, members)), F.col("m0"))
-    out = joined.withColumn("votes", votes.cast("int")).withColumn(
-        "predicted", F.when(F.col("votes") * 2 > members, 1).otherwise(0).cast("int"))
-    ensure_checkpoint_dir(spark)
-    out = out.checkpoint(eager=True)
+    out = scored.withColumn("votes", votes.cast("int")).withColumn(
+        "predicted", F.when(F.col("votes") * 2 > members, 1).otherwise(0).cast("int")).select(
+        "visit_id", "label", "votes", "predicted").checkpoint(eager=True)
     f1 = f1_from(out, "label", "predicted")
-    train.unpersist()
     test.unpersist()
     return out.select("visit_id", "votes", "predicted", F.lit(f1).cast("double").alias("f1_test"))
 
@@ -402,10 +442,12 @@ def adaboost_classifier(spark: SparkSession, data_dir: str, rounds: int = 50, un
     """
     from pyspark.ml.functions import vector_to_array as v2a
 
-    train, test = _train_test_features(spark, data_dir, seed)
-    p = len(train.select("features").first()[0])
+    train, enc, test = _train_test_features(spark, data_dir, seed)
+    p = len(enc.names())
     arr = v2a("features")
-    base = train.select("visit_id", "label", *[arr[i].alias(f"x{i}") for i in range(p)]).persist()
+    group_cols = ["visit_id"] if undersample else []
+    base = encoded(compress(train, group_cols), enc).select(
+        *group_cols, "label", WEIGHT, *[arr[i].alias(f"x{i}") for i in range(p)]).persist()
     tbase = test.select("visit_id", "label", *[arr[i].alias(f"x{i}") for i in range(p)]).persist()
     # candidate thresholds per feature: distinct values when few, else quantile cuts
     thresholds: list[list[float]] = []
@@ -433,10 +475,9 @@ def adaboost_classifier(spark: SparkSession, data_dir: str, rounds: int = 50, un
 
             cut = smallest_k_cutoff(neg, "_h", "visit_id", n_pos)
             src = neg.where(at_or_below("_h", "visit_id", cut)).drop("_h").unionByName(base.where(F.col("label") == 1))
-        weighted = src.withColumn("_w", F.exp(log_w))
-        total = weighted.agg(F.sum("_w")).collect()[0][0]
-        # weighted class sums at or below each threshold, for every feature at once
-        parts = []
+        weighted = src.withColumn("_w", F.col(WEIGHT) * F.exp(log_w))
+        # weighted class sums per (feature, threshold bin), every feature in the same pass
+        structs = []
         for i in range(p):
             ts = thresholds[i]
             if not ts:
@@ -444,15 +485,17 @@ def adaboost_classifier(spark: SparkSession, data_dir: str, rounds: int = 50, un
             bucket = F.lit(len(ts))
             for j in range(len(ts) - 1, -1, -1):
                 bucket = F.when(F.col(f"x{i}") <= F.lit(ts[j]), F.lit(j)).otherwise(bucket)
-            parts.append(weighted.select(F.lit(i).alias("f"), bucket.alias("b"), "label", "_w"))
-        allp = parts[0]
-        for q in parts[1:]:
-            allp = allp.unionByName(q)
+            structs.append(F.struct(F.lit(i).alias("f"), bucket.alias("b")))
+        allp = weighted.select("label", "_w", F.explode(F.array(*structs)).alias("_fb")).select(
+            "_fb.f", "_fb.b", "label", "_w")
         sums = allp.groupBy("f", "b").agg(F.sum(F.when(F.col("label") == 1, F.col("_w")).otherwise(0.0)).alias("pos"),
                                           F.sum(F.when(F.col("label") == 0, F.col("_w")).otherwise(0.0)).alias("neg")
                                           ).collect()
+        if not sums:
+            break
         tot_pos = sum(s["pos"] for s in sums if s["f"] == sums[0]["f"])
         tot_neg = sum(s["neg"] for s in sums if s["f"] == sums[0]["f"])
+        total = tot_pos + tot_neg
         best = None
         by_f: dict[int, dict[int, tuple[float, float]]] = {}
         for s in sums:
@@ -483,7 +526,7 @@ def adaboost_classifier(spark: SparkSession, data_dir: str, rounds: int = 50, un
         score = score + F.lit(a) * stump_out(i, t, left)
     pred = tbase.withColumn("predicted", (score > 0).cast("int"))
     f1 = f1_from(pred, "label", "predicted")
-    for d in (base, tbase, train, test):
+    for d in (base, tbase, test):
         d.unpersist()
     return spark.createDataFrame([(r, e, a, float(f1)) for r, e, a in rows],
                                  "round int, error double, alpha double, f1_test double")
