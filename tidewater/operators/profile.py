@@ -22,21 +22,24 @@ def is_numeric(dtype: T.DataType) -> bool:
     return isinstance(dtype, NUMERIC_TYPES)
 
 
-def threshold_exceedance(df: DataFrame, value_col: str, by: list[str], start: int, stop: int,
-                         step: int, threshold_col: str = "threshold",
-                         count_col: str = "impacted", pct_col: str = "impacted_pct",
-                         digits: int = 4) -> DataFrame:
-    """For thresholds ``start, start+step, ... <= stop`` count rows with value > threshold.
+def exceedance_partials(df: DataFrame, value_col: str, by: list[str], start: int, stop: int,
+                        step: int) -> DataFrame:
+    """Rows per group and ``_m``, the number of thresholds ``start, start+step, ...`` a value exceeds.
 
-    Each row is first reduced to ``m``, the number of thresholds it exceeds, so
-    the shuffle carries at most (groups x thresholds) partial counts. The grid
-    of thresholds is then filled per group from those counts, with zeros.
-    Percentages are of all rows of the group, rounded half away from zero.
+    At most (groups x (thresholds + 1)) rows, whatever the input size; partial
+    counts from different parts of the data simply add up.
     """
     n_thr = (stop - start) // step + 1
     x = (F.col(value_col) - F.lit(start)) / F.lit(step)
     m = F.least(F.greatest(F.ceil(x), F.lit(0)), F.lit(n_thr)).cast("int")
-    partial = df.groupBy(*by, m.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+    return df.groupBy(*by, m.alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+
+
+def exceedance_from_partials(partial: DataFrame, by: list[str], start: int, stop: int, step: int,
+                             threshold_col: str = "threshold", count_col: str = "impacted",
+                             pct_col: str = "impacted_pct", digits: int = 4) -> DataFrame:
+    """The threshold table from ``(by, _m, _n)`` partial counts, every threshold present."""
+    n_thr = (stop - start) // step + 1
     totals = partial.groupBy(*by).agg(F.sum("_n").alias("_rows"))
     exceeded = (
         partial.where(F.col("_m") >= 1)
@@ -55,6 +58,21 @@ def threshold_exceedance(df: DataFrame, value_col: str, by: list[str], start: in
     )
 
 
+def threshold_exceedance(df: DataFrame, value_col: str, by: list[str], start: int, stop: int,
+                         step: int, threshold_col: str = "threshold",
+                         count_col: str = "impacted", pct_col: str = "impacted_pct",
+                         digits: int = 4) -> DataFrame:
+    """For thresholds ``start, start+step, ... <= stop`` count rows with value > threshold.
+
+    Each row is first reduced to ``m``, the number of thresholds it exceeds, so
+    the shuffle carries at most (groups x thresholds) partial counts. The grid
+    of thresholds is then filled per group from those counts, with zeros.
+    Percentages are of all rows of the group, rounded half away from zero.
+    """
+    partial = exceedance_partials(df, value_col, by, start, stop, step)
+    return exceedance_from_partials(partial, by, start, stop, step, threshold_col, count_col, pct_col, digits)
+
+
 def share_within_group(df: DataFrame, outer: list[str], inner: list[str],
                        count_col: str = "rows", pct_col: str = "pct") -> DataFrame:
     """Rows per (outer, inner) and their percentage of the outer group.
