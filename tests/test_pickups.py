@@ -125,3 +125,40 @@ def test_cluster_summary_consistent(spark, small_dir):
     slots = K.pickup_slot_counts(spark, small_dir).toPandas()
     m = summary.merge(slots, on=["weekday", "hour"])
     assert (m.rows_x == m.rows_y).all()
+
+
+def test_silhouette_matches_brute_force(spark):
+    import numpy as np
+
+    from tidewater.operators.cluster import silhouette
+
+    rng = np.random.default_rng(7)
+    pts = rng.integers(0, 25, size=(400, 2)).astype(float) / 10  # coarse grid: many repeated points
+    lab = rng.integers(0, 3, size=400)
+    lab[0] = 5  # a cluster of one point
+    df = spark.createDataFrame([(float(a), float(b), int(c)) for (a, b), c in zip(pts, lab)], "x double, y double, c int")
+    got = silhouette(df, "x", "y", "c", block_rows=40).collect()[0]
+    d = np.sqrt(((pts[:, None, :] - pts[None, :, :]) ** 2).sum(-1))
+    s = []
+    for i in range(len(pts)):
+        own = lab == lab[i]
+        if own.sum() == 1:
+            s.append(0.0)
+            continue
+        a = d[i, own].sum() / (own.sum() - 1)
+        b = min(d[i, lab == c].mean() for c in set(lab.tolist()) if c != lab[i])
+        s.append((b - a) / max(a, b))
+    assert got["rows"] == 400
+    assert abs(got["silhouette"] - float(np.mean(s))) < 1e-12
+
+
+def test_pickup_silhouette_in_range(spark, small_dir):
+    from tidewater.plans.pickups import pickup_silhouette
+
+    rows = pickup_silhouette(spark, small_dir).collect()
+    n = spark.read.parquet(f"{small_dir}/pickups.parquet").where(
+        "source_file LIKE '%raw%' AND source_file LIKE '%2026%'").count()
+    assert [r.k for r in rows] == [3, 4, 5, 6, 7]
+    for r in rows:
+        assert r.sample_rows == round(0.01 * n)
+        assert r.silhouette is None or -1 <= r.silhouette <= 1

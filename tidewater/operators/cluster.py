@@ -266,3 +266,75 @@ def dbscan_manhattan(points: DataFrame, by: list[str], u: str, v: str, eps: int,
     out = own.join(border, [*by, u, v], "left")
     cluster = F.when(F.col("core"), F.col("_own")).otherwise(F.coalesce(F.col("_bid"), F.lit(-1)))
     return out.select(*by, u, v, F.col(weight).cast("bigint").alias(weight), "core", cluster.cast("int").alias("cluster"))
+
+
+# ---------------------------------------------------------------- silhouette
+
+
+def _distance_sums(pdf):
+    """Per left point and right cluster: weighted sum of Euclidean distances and weight."""
+    import numpy as np
+    import pandas as pd
+
+    left = pdf[pdf["_role"] == 0]
+    right = pdf[pdf["_role"] == 1]
+    out_cols = ["_x", "_y", "_c", "_to", "_sum", "_cnt"]
+    if left.empty or right.empty:
+        return pd.DataFrame({c: [] for c in out_cols})
+    rx, ry = right["_x"].to_numpy(), right["_y"].to_numpy()
+    rw = right["_w"].to_numpy(dtype="float64")
+    clusters = np.unique(right["_c"].to_numpy())
+    onehot = (right["_c"].to_numpy()[:, None] == clusters[None, :]) * rw[:, None]
+    parts = []
+    step = max(1, 4_000_000 // max(1, len(right)))
+    for lo in range(0, len(left), step):
+        chunk = left.iloc[lo:lo + step]
+        lx, ly = chunk["_x"].to_numpy(), chunk["_y"].to_numpy()
+        d = np.sqrt((lx[:, None] - rx[None, :]) ** 2 + (ly[:, None] - ry[None, :]) ** 2)
+        sums = d @ onehot
+        n = len(chunk)
+        parts.append(pd.DataFrame({
+            "_x": np.repeat(lx, len(clusters)), "_y": np.repeat(ly, len(clusters)),
+            "_c": np.repeat(chunk["_c"].to_numpy(), len(clusters)), "_to": np.tile(clusters, n),
+            "_sum": sums.reshape(-1), "_cnt": np.tile(onehot.sum(axis=0), n),
+        }))
+    return pd.concat(parts, ignore_index=True)
+
+
+def silhouette(points: DataFrame, x: str, y: str, cluster: str, block_rows: int = 4096) -> DataFrame:
+    """Mean Euclidean silhouette of labelled points, exactly, as one row (rows, silhouette).
+
+    Repeated points are collapsed to (x, y, cluster) with a weight first. The
+    distinct points are hashed into blocks of about ``block_rows``; each pair of
+    blocks is one group in which a task computes the distance matrix with NumPy
+    and returns only per-point, per-cluster distance sums, so no pair of points
+    ever becomes a row and a task holds at most two blocks. The work is
+    quadratic in the number of distinct points, as the measure itself is.
+    """
+    w = points.groupBy(F.col(x).cast("double").alias("_x"), F.col(y).cast("double").alias("_y"),
+                       F.col(cluster).cast("int").alias("_c")).agg(F.count(F.lit(1)).alias("_w"))
+    w = w.persist()
+    n_distinct = w.count()
+    blocks = max(1, math.ceil(n_distinct / block_rows))
+    blocked = w.withColumn("_b", F.pmod(F.xxhash64("_x", "_y", "_c"), F.lit(blocks)).cast("int"))
+    others = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    left = blocked.select("*", others.alias("_o")).select(
+        F.col("_b").alias("_bi"), F.col("_o").alias("_bj"), F.lit(0).alias("_role"), "_x", "_y", "_c", "_w")
+    right = blocked.select("*", others.alias("_o")).select(
+        F.col("_o").alias("_bi"), F.col("_b").alias("_bj"), F.lit(1).alias("_role"), "_x", "_y", "_c", "_w")
+    sums = left.unionByName(right).groupBy("_bi", "_bj").applyInPandas(
+        _distance_sums, "_x double, _y double, _c int, _to int, _sum double, _cnt double")
+    per_cluster = sums.groupBy("_x", "_y", "_c", "_to").agg(F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"))
+    own = F.col("_to") == F.col("_c")
+    per_point = per_cluster.groupBy("_x", "_y", "_c").agg(
+        F.max(F.when(own, F.col("_sum"))).alias("_own_sum"),
+        F.max(F.when(own, F.col("_cnt"))).alias("_own_cnt"),
+        F.min(F.when(~own, F.col("_sum") / F.col("_cnt"))).alias("_b"),
+    ).join(w, ["_x", "_y", "_c"])
+    a = F.col("_own_sum") / (F.col("_own_cnt") - 1)
+    b = F.col("_b")
+    s = F.when((F.col("_own_cnt") <= 1) | b.isNull(), F.lit(0.0)).otherwise(
+        F.coalesce((b - a) / F.greatest(a, b), F.lit(0.0)))
+    out = per_point.agg(F.sum("_w").cast("bigint").alias("rows"),
+                        (F.sum(s * F.col("_w")) / F.sum("_w")).alias("silhouette"))
+    return out

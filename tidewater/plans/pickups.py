@@ -6,6 +6,7 @@ Pick-ups arrive as monthly dispatch files. Only files whose name holds both
 
 from __future__ import annotations
 
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +15,9 @@ from tidewater.operators.cluster import (
     dbscan_manhattan,
     grouped_kmeans,
     kmeans_inertia,
+    kmeans_fit,
     kmeans_zones,
+    silhouette,
     weighted_points,
 )
 from tidewater.operators.rows import exact_sample
@@ -131,6 +134,30 @@ def pickup_kmeans(spark: SparkSession, data_dir: str, k: int = 6, seed: int = DE
     return out
 
 
+def pickup_silhouette(spark: SparkSession, data_dir: str, k_values: tuple[int, ...] = (3, 4, 5, 6, 7),
+                      fraction: float = 0.01, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Mean Euclidean silhouette of the k-means zoning of all pick-ups, on an exact 1% sample.
+
+    Zones are fitted on every point (as for the hot zones); the silhouette, whose
+    cost is quadratic, is measured on round(1% n) pick-ups drawn without
+    replacement, the same sample for every k.
+    """
+    rows = load_pickups(spark, data_dir, with_row_key=True).where(
+        F.col("lat").isNotNull() & F.col("lon").isNotNull())
+    points = pickup_points(rows).persist()
+    sample = exact_sample(rows, "_row_key", fraction, seed).select("lat", "lon").persist()
+    out = []
+    for k in k_values:
+        model, _ = kmeans_fit(points, "lat", "lon", k, seed)
+        vec = VectorAssembler(inputCols=["lat", "lon"], outputCol="_features").transform(sample)
+        labelled = model.transform(vec).select("lat", "lon", F.col("_cluster").alias("cluster"))
+        r = silhouette(labelled, "lat", "lon", "cluster").collect()[0]
+        out.append((k, int(r["rows"] or 0), float(r["silhouette"]) if r["silhouette"] is not None else None))
+    points.unpersist()
+    sample.unpersist()
+    return spark.createDataFrame(out, "k int, sample_rows bigint, silhouette double")
+
+
 def pickup_elbow(spark: SparkSession, data_dir: str, k_max: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
     """Within-cluster squared distance for k = 1..10."""
     points = pickup_points(load_pickups(spark, data_dir)).persist()
