@@ -12,6 +12,7 @@ CASES = [
     ("register_value_counts", "REGISTER_VALUE_COUNTS_SQL"),
     ("property_dataset", "PROPERTY_DATASET_SQL"),
     ("address_enrichment", "ADDRESS_ENRICHMENT_SQL"),
+    ("address_status_counts", "ADDRESS_STATUS_COUNTS_SQL"),
     ("neighbourhood_stats", "NEIGHBOURHOOD_STATS_SQL"),
 ]
 
@@ -41,3 +42,11 @@ def test_empty_neighbourhood(spark):
                                   "nombre_pieces_principales int")
     r = P.neighbourhood(points, sales, "adresse").collect()[0]
     assert r.n_sales == 0 and r.mean_price is None and r.price_per_m2 is None and r.rooms_3 == 0
+
+
+def test_dataset_steps_end_with_the_table(spark, small_dir):
+    steps = P.property_dataset_steps(spark, small_dir).collect()
+    assert [r.step for r in steps] == list(range(1, 10))
+    rows = [r.rows for r in steps]
+    assert all(rows[i] >= rows[i + 1] for i in range(len(rows) - 1) if steps[i + 1].name != "address")
+    assert rows[-1] == P.property_dataset(spark, small_dir).count()

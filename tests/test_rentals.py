@@ -41,6 +41,7 @@ def test_threshold_edges(spark):
 def test_cleaning_and_links(spark, request, which):
     d = request.getfixturevalue(which)
     compare_with_sql(R.rental_cleaning(spark, d), d, R.RENTAL_CLEANING_SQL)
+    compare_with_sql(R.rental_cleaning_report(spark, d), d, R.RENTAL_CLEANING_REPORT_SQL)
     compare_with_sql(R.rental_link_check(spark, d), d, R.RENTAL_LINK_CHECK_SQL)
     compare_with_sql(R.rental_conflicts(spark, d), d, R.RENTAL_CONFLICTS_SQL)
 

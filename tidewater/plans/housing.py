@@ -114,6 +114,11 @@ def property_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return flat_sales(load_register(spark, data_dir), load_gazetteer(spark, data_dir))
 
 
+def property_dataset_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows left after each of the nine steps that build the flat-sales table."""
+    return flat_sales_report(load_register(spark, data_dir), load_gazetteer(spark, data_dir))
+
+
 def address_status(register: DataFrame, gazetteer: DataFrame) -> DataFrame:
     """Each distinct Paris address once, with its uses and geocoding status."""
     addrs = (
@@ -143,6 +148,12 @@ def status_counts(statuses: DataFrame) -> DataFrame:
     return statuses.groupBy("status").agg(F.count(F.lit(1)).alias("addresses"))
 
 
+def address_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct Paris addresses per geocoding status: resolved, unresolved, never looked up."""
+    return status_counts(address_enrichment(spark, data_dir)).select(
+        "status", F.col("addresses").cast("bigint"))
+
+
 def _cell(lat: Column, lon: Column) -> tuple[Column, Column]:
     return F.floor(lat / F.lit(BOX_DLAT)).cast("bigint"), F.floor(lon / F.lit(BOX_DLON)).cast("bigint")
 
@@ -294,3 +305,7 @@ DISTINCT_VALUES_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column, CAST(count(DISTINCT {c}) AS BIGINT) AS n_distinct, "
     f"coalesce(list_sort(list(DISTINCT {c}) FILTER (WHERE {c} IS NOT NULL)), []) AS values FROM register"
     for c in REVIEW_COLUMNS)
+
+ADDRESS_STATUS_COUNTS_SQL = f"""
+SELECT status, CAST(count(*) AS BIGINT) AS addresses FROM ({ADDRESS_ENRICHMENT_SQL}) GROUP BY status
+"""

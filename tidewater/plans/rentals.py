@@ -58,6 +58,11 @@ def cleaning_report(df: DataFrame) -> DataFrame:
     )
 
 
+def rental_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canceled rentals that carried a delay, and rows before and after the cleaning deletion."""
+    return cleaning_report(load_rentals(spark, data_dir))
+
+
 def rental_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rental log (all columns)."""
     return clean_rentals(load_rentals(spark, data_dir)).select(*RENTAL_COLUMNS)
@@ -236,6 +241,15 @@ LEFT JOIN late l ON l.checkin_type = ty.checkin_type AND l.delay > g.threshold
 GROUP BY ty.checkin_type, g.threshold, ty.n
 """
 
+RENTAL_CLEANING_REPORT_SQL = """
+SELECT CAST(count(*) FILTER (WHERE state = 'canceled' AND delay_at_checkout_in_minutes IS NOT NULL) AS BIGINT)
+         AS canceled_with_delay,
+       CAST(count(*) AS BIGINT) AS rows_before,
+       CAST(count(*) - count(*) FILTER (WHERE state = 'ended' AND delay_at_checkout_in_minutes IS NULL) AS BIGINT)
+         AS rows_after
+FROM rentals
+"""
+
 RENTAL_CLEANING_SQL = """
 SELECT rental_id, car_id, checkin_type, state,
        CASE WHEN state = 'canceled' THEN NULL ELSE delay_at_checkout_in_minutes END
