@@ -214,3 +214,22 @@ def rank_within(df: DataFrame, by: list[str], order: list[Column], rank_col: str
     """``row_number`` per group; used only on aggregated, bounded tables."""
     w = Window.partitionBy(*by).orderBy(*order) if by else Window.orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w))
+
+
+def persist_compact(df: DataFrame, rows_per_partition: int = 500_000) -> DataFrame:
+    """Persist ``df`` in about ``ceil(rows / rows_per_partition)`` partitions.
+
+    Model fits pass over their input once per iteration. A small input (such as
+    rows compressed to distinct feature combinations) spread over all shuffle
+    partitions pays the task overhead of every partition on every pass; sized by
+    its row count, the partitioning still grows with the data.
+    """
+    cached = df.persist()
+    n = cached.count()
+    parts = max(1, math.ceil(n / rows_per_partition))
+    if parts >= cached.rdd.getNumPartitions():
+        return cached
+    compact = cached.coalesce(parts).persist()
+    compact.count()
+    cached.unpersist()
+    return compact

@@ -39,7 +39,7 @@ from tidewater.operators.models import (
     run_parallel,
     stratified_folds,
 )
-from tidewater.operators.rows import dense_index, exact_count, stratified_hash_split
+from tidewater.operators.rows import dense_index, exact_count, persist_compact, stratified_hash_split
 from tidewater.plans.visits import load_visits, model_rows
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.files import read_csv, write_csv
@@ -105,7 +105,7 @@ def conversion_baseline(spark: SparkSession, data_dir: str, c: float = 1.0) -> D
     data = split_rows(spark, data_dir)
     train = data.where(F.col("split") == "train")
     enc = ConversionEncoding(train, ["total_pages_visited"], [])
-    feats = encoded(compress(data, ["split"], ["total_pages_visited"]), enc).persist()
+    feats = persist_compact(encoded(compress(data, ["split"], ["total_pages_visited"]), enc))
     train_f = feats.where(F.col("split") == "train")
     n = train_f.agg(F.sum(WEIGHT)).collect()[0][0]
     lr = LogisticRegression(regParam=1.0 / (c * n), elasticNetParam=0.0, standardization=False, maxIter=200,
@@ -207,9 +207,9 @@ def run_search(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEE
     train = data.where(F.col("split") == "train")
     enc = ConversionEncoding(train)
     folded = stratified_folds(train, "visit_id", LABEL, folds, seed)
-    train_f = encoded(compress(folded, ["fold"]), enc).persist()
-    full_f = encoded(compress(train), enc).persist()
-    test_f = encoded(compress(data.where(F.col("split") == "test")), enc).persist()
+    train_f = persist_compact(encoded(compress(folded, ["fold"]), enc))
+    full_f = persist_compact(encoded(compress(train), enc))
+    test_f = persist_compact(encoded(compress(data.where(F.col("split") == "test")), enc))
     cands = search_candidates()
     cross_validate(cands, train_f, folds, _wf1, WORKERS)
     ranks = rank_within_family(cands)
@@ -287,15 +287,15 @@ def _fit_validation_split(spark: SparkSession, data_dir: str, seed):
     inner = stratified_hash_split(train, "visit_id", LABEL, 0.1, seed, "part")
     enc = ConversionEncoding(data.where(F.col("split") == "train"))
     fit_rows = inner.where(F.col("part") == "train")
-    val_f = encoded(compress(inner.where(F.col("part") == "test")), enc).persist()
-    test_f = encoded(compress(data.where(F.col("split") == "test")), enc).persist()
+    val_f = persist_compact(encoded(compress(inner.where(F.col("part") == "test")), enc))
+    test_f = persist_compact(encoded(compress(data.where(F.col("split") == "test")), enc))
     return fit_rows, enc, val_f, test_f
 
 
 def conversion_weight_sweep(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Linear SVM with class weights (w, 1 - w) for w = 0.00..0.99; best validation F1 chosen."""
     fit_rows, enc, val_f, test_f = _fit_validation_split(spark, data_dir, seed)
-    fit_f = encoded(compress(fit_rows), enc).persist()
+    fit_f = persist_compact(encoded(compress(fit_rows), enc))
     weights = [round(i / 100, 2) for i in range(100)]
 
     def one(w: float):
@@ -365,8 +365,9 @@ def stacking_ensemble(spark: SparkSession, data_dir: str, seed: int | str = DEFA
 
     ensure_checkpoint_dir(spark)
     train, enc, test = _train_test_features(spark, data_dir, seed)
-    folded = encoded(compress(stratified_folds(train, "visit_id", LABEL, folds, seed), ["fold"]), enc).persist()
-    full = encoded(compress(train), enc).persist()
+    folds_of_train = stratified_folds(train, "visit_id", LABEL, folds, seed)
+    folded = persist_compact(encoded(compress(folds_of_train, ["fold"]), enc))
+    full = persist_compact(encoded(compress(train), enc))
     bases = [
         ("lr", lambda: LogisticRegression(maxIter=100, weightCol=WEIGHT)),
         ("rf", lambda: RandomForestClassifier(numTrees=20, maxDepth=6, seed=DEFAULT_SEED, weightCol=WEIGHT)),
