@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tidewater.functions.columns import DEFAULT_SEED, format_thousands
 from tidewater.operators.features import encoding_stages, fit_categories, fit_numeric, sql_indicators, sql_min_max
 from tidewater.operators.models import r2_from
-from tidewater.operators.rows import dense_index, hash_split
+from tidewater.operators.rows import dense_index, hash_split, persist_compact
 from tidewater.plans.housing import DATASET_COLUMNS, neighbourhood, property_dataset
 from tidewater.session import scratch_path
 
@@ -55,7 +55,7 @@ def fit_price_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED
         if key in _MEMO:
             return _MEMO[key]
     data = hash_split(with_row_key(property_dataset(spark, data_dir)), "_row", 0.2, seed)
-    data = data.withColumn("label", F.col(LABEL).cast("double")).persist()
+    data = persist_compact(data.withColumn("label", F.col(LABEL).cast("double")))
     train = data.where(F.col("split") == "train")
     test = data.where(F.col("split") == "test")
     feats = price_features(train)
