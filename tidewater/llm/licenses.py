@@ -120,7 +120,7 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     match = F.pandas_udf(lambda texts: pd.DataFrame([matcher.match(t) for t in texts], columns=["license", "cosine"]),
                          "license string, cosine double")
     rest = [c for c in files.columns if c not in ("text", "license", "cosine", "origin")]
-    own = stored(files.withColumn("own", match("text")).select(*rest, "own.license", "own.cosine"), "notices")
+    own = stored(files.withColumn("_own", match("text")).select(*rest, "_own.license", "_own.cosine"), "notices")
     folders = own.where(F.col("license").isNotNull() & F.col("path").rlike(LICENSE_FILE)).groupBy(_folder("path").alias("folder")).agg(
         F.min(F.struct((-F.col("cosine")).alias("order"), "license")).alias("best")).select("folder", F.col("best.license").alias("inherited"))
     # Every folder with a file is joined to all folders above it; its number grows with folders, not files.
@@ -128,6 +128,6 @@ def scan_licenses(files: DataFrame, templates: dict[str, list[str]] | None = Non
     above = own.where("path IS NOT NULL").select(_folder("path").alias("at")).distinct().select(
         "at", F.explode(F.transform(F.sequence(F.lit(0), F.size(steps)), lambda n: F.concat_ws("/", F.slice(steps, 1, n)))).alias("folder"))
     nearest = above.distinct().join(folders, "folder").groupBy("at").agg(F.max_by("inherited", F.length("folder")).alias("inherited"))
-    return own.withColumn("at", _folder("path")).join(nearest, "at", "left").select(
+    return own.withColumn("_at", _folder("path")).join(nearest.withColumnRenamed("at", "_at"), "_at", "left").select(
         *rest, F.coalesce("license", "inherited").alias("license"), "cosine",
         F.when(F.col("license").isNotNull(), "notice").when(F.col("inherited").isNotNull(), "folder").alias("origin"))

@@ -174,9 +174,11 @@ def repeated_in_bucket(lines: list[bytes], owned: np.ndarray, window: int) -> It
         seen[s] = seen.get(s, 0) + (1 if owned[i] else 2)
     found = alike[[seen[s] > 1 for s in slices]] if len(alike) else alike
     found = found[owned[line_of[found]]]
+    if not len(found):
+        return
     found = found[np.lexsort((word_of[found], line_of[found]))]
     line, word = line_of[found], word_of[found]
-    new = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (word[1:] != word[:-1] + 1)))[:len(found)]
+    new = np.flatnonzero(np.append(True, (line[1:] != line[:-1]) | (word[1:] != word[:-1] + 1)))
     last = np.append(new[1:], len(found)) - 1
     yield from zip(line[new].tolist(), word[new].tolist(), (word[last] + window).tolist())
 
