@@ -33,10 +33,9 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
         .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="tidewater-test-warehouse-"))
+        .config("spark.checkpoint.dir", ckpt)
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", ckpt)
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
