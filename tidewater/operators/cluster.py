@@ -182,7 +182,7 @@ def _halo(df: DataFrame, cs: str, ct: str) -> DataFrame:
         "_qcs", F.col(cs) + F.col("_o.a")).withColumn("_qct", F.col(ct) + F.col("_o.b")).drop("_o")
 
 
-def connected_labels(nodes: DataFrame, edges: DataFrame, by: list[str], max_rounds: int = 200) -> DataFrame:
+def connected_labels(nodes: DataFrame, edges: DataFrame, by: list[str]) -> DataFrame:
     """Smallest node id of each node's component: min-label propagation with pointer jumping.
 
     ``nodes`` has (by..., node); ``edges`` has (by..., a, b) in both directions.
@@ -191,7 +191,7 @@ def connected_labels(nodes: DataFrame, edges: DataFrame, by: list[str], max_roun
     """
     ensure_checkpoint_dir(nodes.sparkSession)
     labels = nodes.select(*by, "node", F.col("node").alias("label")).checkpoint(eager=True)
-    for _ in range(max_rounds):
+    while True:
         via = edges.join(labels.select(*by, F.col("node").alias("b"), F.col("label").alias("lb")), [*by, "b"])
         best = via.groupBy(*by, "a").agg(F.min("lb").alias("m")).withColumnRenamed("a", "node")
         step = labels.join(best, [*by, "node"], "left").select(

@@ -99,8 +99,8 @@ def valuation_report(subjects: DataFrame, sales: DataFrame, model_path: str) ->
     local = neighbourhood(subjects, sales, "subject_no").select(
         "subject_no", F.col("price_per_m2").alias("local_price_per_m2"))
     out = priced.join(local, "subject_no", "left")
-    gap = F.lit(100.0) * (F.col("estimate") / F.col("surface") - F.col("local_price_per_m2")) / F.col(
-        "local_price_per_m2")
+    gap = F.try_divide(F.lit(100.0) * (F.try_divide("estimate", "surface") - F.col("local_price_per_m2")),
+                       F.col("local_price_per_m2"))
     out = out.withColumn("gap_pct", F.when(F.col("local_price_per_m2").isNotNull(), gap))
     return out.select(
         F.col("subject_no").cast("bigint"), "estimate", "local_price_per_m2", "gap_pct",
