@@ -18,6 +18,18 @@ def words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def text_blocks(texts: list[str | None], chars: int = 2_000_000) -> Iterator[list[str | None]]:
+    """Successive texts in lists of about ``chars`` characters, so what is made of them stays small."""
+    start, size = 0, 0
+    for i, text in enumerate(texts):
+        size += len(text or "")
+        if size >= chars:
+            yield texts[start:i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield texts[start:]
+
+
 @contextmanager
 def released_shuffles(spark: SparkSession) -> Iterator[None]:
     """Delete the shuffle files of each query inside the block as soon as the query ends."""

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import stable_sample
+from tidewater.llm.common import stable_sample, text_blocks
 from tidewater.sources.tables import read_table
 
 #: Labelled documents the model is fitted on, at most.
@@ -132,9 +132,11 @@ def fit_line_model(features: np.ndarray, counts: np.ndarray, labels: np.ndarray)
 
 def score_texts(model: LineModel, texts: list[str | None]) -> np.ndarray:
     """Quality from 0 to 1 of each text: the mean of its lines' probabilities, weighted by their length."""
+    return np.concatenate([_score_block(model, block) for block in text_blocks(texts)] or [np.zeros(0)])
+
+
+def _score_block(model: LineModel, texts: list[str | None]) -> np.ndarray:
     features, length, counts = line_features(texts)
-    if not len(texts):
-        return np.zeros(0)
     p, _ = forward_backward(model, features, counts)
     first = np.cumsum(counts) - counts
     weight = length + 1e-6  # a text of empty lines counts them alike

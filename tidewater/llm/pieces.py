@@ -19,6 +19,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewater.llm.common import text_blocks
 from tidewater.sources.tables import read_table
 
 SPACE = "▁"
@@ -26,7 +27,7 @@ NO_RANK = np.int32(2**31 - 1)
 #: Pairs are looked up in a table of 2 ** SLOT_BITS slots, scattered by this odd factor.
 SLOT_BITS, SCATTER = 20, np.uint64(0x9E3779B97F4A7C15)
 #: Distinct words a task remembers before it starts afresh.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 class PieceVocabulary:
@@ -149,6 +150,9 @@ class PieceVocabulary:
 
     def encode(self, texts: list[str | None], known: dict[str, bytes]) -> list[bytes]:
         """The ids of whole texts with begin and end ids; ``known`` carries encoded words from call to call."""
+        return [ids for block in text_blocks(texts) for ids in self._encode_block(block, known)]
+
+    def _encode_block(self, texts: list[str | None], known: dict[str, bytes]) -> list[bytes]:
         parts = [self._split(t) for t in texts]
         if len(known) > CACHED_WORDS:
             known.clear()
@@ -180,8 +184,11 @@ def encode_documents(docs: DataFrame, vocabulary: PieceVocabulary, text: str = "
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, bytes] = {}
         for pdf in batches:
-            ids = [np.frombuffer(b, "<u4").astype(np.int32) for b in shared.value.encode(pdf[text].tolist(), known)]
-            yield pdf[[f.name for f in rest]].assign(piece_ids=ids, n_tokens=[len(x) for x in ids])
+            at = 0
+            for block in text_blocks(pdf[text].tolist()):  # small results leave the task before the next are made
+                ids = [np.frombuffer(b, "<i4") for b in shared.value.encode(block, known)]
+                yield pdf.iloc[at:at + len(ids)][[f.name for f in rest]].assign(piece_ids=ids, n_tokens=[len(x) for x in ids])
+                at += len(ids)
 
     return docs.select(*[f"`{f.name}`" for f in rest], text).mapInPandas(
         run, f"{fields + ', ' if fields else ''}piece_ids array<int>, n_tokens bigint")
