@@ -4,6 +4,7 @@ import pytest
 
 from tests.conftest import compare_with_sql
 from tidewater.plans import survey as V
+from tidewater.sources.files import read_latin1_csv
 
 
 @pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
@@ -29,3 +30,21 @@ def test_first_non_null_by_partner(spark):
     r = V.person_profile(df).collect()[0]
     assert r.age == 30.0 and r["from"] == "Paris" and r.income == 2000.5 and r.match_es == 2.0
     assert r.meetings == 3 and r.yes_count == 2 and r.matches == 2
+
+
+@pytest.mark.parametrize("which", ["small_dir", "odd_dir"])
+def test_clean_table_matches_sql(spark, request, which):
+    d = request.getfixturevalue(which)
+    compare_with_sql(V.survey_clean_table(spark, d), d, V.SURVEY_CLEAN_TABLE_SQL)
+
+
+def test_clean_survey_from_latin1_file(spark, tmp_path):
+    (tmp_path / "s.csv").write_bytes("iid,age,race,field_cd,match_es,from,income,attr2_1,sinc3_1,attr4_2,amb_5x,attr\n"
+                                     "1,20,,1,,Orléans,5,1,1,1,1,7\n2,,,3,,,6,1,1,1,1,\n3,31,,,,,7,1,1,1,1,8\n".encode("latin-1"))
+    schema = ("iid long, age double, race double, field_cd double, match_es double, `from` string, income string, "
+              "attr2_1 double, sinc3_1 double, attr4_2 double, amb_5x double, attr double")
+    raw = read_latin1_csv(spark, str(tmp_path / "s.csv"), schema)
+    assert raw.first()["from"] == "Orléans"
+    rows = V.clean_survey(raw).orderBy("iid").collect()
+    assert rows[0].asDict().keys() == {"iid", "age", "race", "field_cd", "match_es", "attr"}
+    assert [tuple(r) for r in rows] == [(1, 20.0, None, 1.0, None, 7.0), (2, 25.5, None, 3.0, None, None), (3, 31.0, None, 2.0, None, 8.0)]

@@ -282,3 +282,32 @@ def _heatmap_sql() -> str:
 
 
 SURVEY_CORRELATION_HEATMAP_SQL = _heatmap_sql()
+
+FOLLOW_UP_MARKS = ("2_", "3_", "4_", "_5")
+MEDIAN_FILLED = ("age", "race", "field_cd", "match_es")
+
+
+def clean_survey(df: DataFrame, marks: tuple[str, ...] = FOLLOW_UP_MARKS) -> DataFrame:
+    """Fill missing personal fields with their medians; drop free text and columns named like follow-up questions.
+
+    A column goes if its name holds one of ``marks``. A column without any value stays null.
+    """
+    medians = df.agg(*[F.median(c).alias(c) for c in MEDIAN_FILLED]).first()
+    kept = [c for c in df.columns if c not in ("income", "from") and not any(m in c for m in marks)]
+    return df.select(*[F.coalesce(F.col(c), F.lit(medians[c]).cast("double")).alias(c) if c in MEDIAN_FILLED else F.col(f"`{c}`")
+                       for c in kept])
+
+
+def survey_clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey rows ready for analysis."""
+    df = clean_survey(load_dating(spark, data_dir))
+    return df.withColumns({c: F.col(c).cast("bigint") for c in ("iid", "pid")})
+
+
+SURVEY_CLEAN_TABLE_SQL = """
+SELECT * EXCLUDE (income, "from") REPLACE (
+    coalesce(age, (SELECT median(age) FROM dating)) AS age, coalesce(race, (SELECT median(race) FROM dating)) AS race,
+    coalesce(field_cd, (SELECT median(field_cd) FROM dating)) AS field_cd,
+    coalesce(match_es, (SELECT median(match_es) FROM dating)) AS match_es)
+FROM dating
+"""
