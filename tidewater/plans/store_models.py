@@ -1,10 +1,11 @@
 """Linear models of weekly store sales: least squares, ridge, coefficients and fold scans.
 
-Both models are fitted from aggregated moments (``tidewater.operators.linear``),
-so a fit is one pass over the feature table and cross-validation over 22
-different fold counts is one more pass: rows are numbered once, every fold
-boundary of every fold count cuts the numbering into segments, and each
-segment's moments are summed into any fold that is needed.
+Both models are fitted from sums of products (``tidewater.operators.linear``).
+Every store has an indicator of its own; these are eliminated from the equations
+with per-store sums that stay in Spark, so neither the plan nor the solved matrix
+grows with the number of stores. Cross-validation over 22 fold counts numbers the
+rows once: every fold boundary of every fold count cuts the numbering into
+segments, whose sums add up to any fold that is needed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import DEFAULT_SEED, seeded_hash
-from tidewater.operators.linear import Moments, moments_by, r2_of, solve_ridge, sse, sst
+from tidewater.operators.linear import (
+    Moments, level_terms, moments_by, r2_of, r2_of_products, solve_products, solve_ridge, sse, summed_products,
+)
 from tidewater.operators.rows import at_or_below, dense_index, exact_count, smallest_k_cutoff
 from tidewater.plans.store import FEATURE_COLUMNS, feature_steps
 
@@ -28,7 +31,7 @@ LABEL = "weekly_sales"
 class SalesEncoding:
     """Mean-filled standardised numbers and drop-first indicators of store and holiday flag."""
 
-    def __init__(self, fit_rows: DataFrame):
+    def __init__(self, fit_rows: DataFrame, categorical: list[str] = CATEGORICAL):
         aggs = []
         for i, c in enumerate(NUMERIC):
             x = F.col(c).cast("double")
@@ -42,7 +45,7 @@ class SalesEncoding:
             # population std of the mean-filled column: filled values add no spread
             self.std[c] = math.sqrt(v * nn / r["rows"]) if m is not None and r["rows"] else None
         self.categories = {}
-        for c in CATEGORICAL:
+        for c in categorical:
             vals = [row[0] for row in fit_rows.select(c).where(F.col(c).isNotNull()).distinct().collect()]
             self.categories[c] = sorted(vals)
 
@@ -52,7 +55,7 @@ class SalesEncoding:
             m, s = self.mean[c], self.std[c]
             x = F.coalesce(F.col(c).cast("double"), F.lit(m))
             feats.append((f"num__{c}", (x - F.lit(m)) / F.lit(s) if s else F.lit(0.0)))
-        for c in CATEGORICAL:
+        for c in self.categories:
             for v in self.categories[c][1:]:
                 feats.append((f"cat__{c}_{v}", F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))))
         return feats
@@ -100,15 +103,43 @@ def fitted_models(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_
     return feats, m_train, m_test, models
 
 
-def store_sales_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+def _row_vector(enc: SalesEncoding, shift: float) -> list[Column]:
+    """(1, features without the store indicators, label less ``shift``)."""
+    return [F.lit(1.0), *[e for _, e in enc.features()], F.col(LABEL) - F.lit(shift)]
+
+
+def store_sales_regression(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED) -> DataFrame:
     """Train and test scores of least squares and ridge (alpha 1) on the feature table."""
-    feats, m_train, m_test, models = fitted_models(spark, data_dir)
-    p = len(feats)
+    data = random_split(_features_with_key(spark, data_dir), "_key", 0.2, seed).persist()
+    train = data.where(F.col("split") == "train")
+    enc = SalesEncoding(train, ["holiday_flag"])
+    first, stores, shift = train.agg(F.min("store"), F.count_distinct("store"), F.avg(LABEL)).collect()[0]
+    g = _row_vector(enc, shift or 0.0)
+    p = len(g)
+    products = summed_products(data, g, ["split"])
+
+    def sums(split: str) -> Column:
+        return F.array(*[F.sum(F.when(F.col("split") == split, x).otherwise(0.0)) for x in g])
+
+    levels = data.where(F.col("store") != F.lit(first)).groupBy("store").agg(sums("train").alias("fit"), sums("test").alias("test"))
+    models = {"linear": 0.0, "ridge": 1.0}
+    levels = levels.select("fit", F.explode(F.array(*[F.lit(a) for a in models.values()])).alias("alpha"), "test").select(
+        "fit", "alpha", F.explode(F.create_map(F.lit("train"), "fit", F.lit("test"), "test")).alias("split", "held"))
+    fit_terms, held_terms = level_terms(levels, ["alpha", "split"], p)
+    data.unpersist()
+    none = np.zeros((p, p))
+    m_train, m_test = products.get(("train",), none), products.get(("test",), none)
+    n_train, n_test = int(m_train[0, 0]), int(m_test[0, 0])
+    n_features = p - 2 + max(stores - 1, 0)
     rows = []
-    for name, (b, w) in models.items():
-        s = _scores(m_train, m_test, b, w, p)
-        rows.append((name, int(m_train.n), int(m_test.n), p, s["r2_train"], s["r2_test"], s["rmse_test"],
-                     s["adj_r2_test"]))
+    for name, alpha in models.items():
+        e = solve_products(m_train - fit_terms.get((alpha, "train"), none), alpha)
+        error = {s: float(e @ (m + held_terms.get((alpha, s), none)) @ e) for s, m in (("train", m_train), ("test", m_test))}
+        r2_test = r2_of_products(m_test, error["test"])
+        free = n_test - n_features - 1
+        rows.append((name, n_train, n_test, n_features, r2_of_products(m_train, error["train"]), r2_test,
+                     math.sqrt(max(error["test"], 0.0) / n_test) if n_test else None,
+                     None if r2_test is None or free <= 0 else 1 - (1 - r2_test) * (n_test - 1) / free))
     return spark.createDataFrame(rows, "model string, n_train bigint, n_test bigint, p int, r2_train double, "
                                        "r2_test double, rmse_test double, adj_r2_test double")
 
@@ -152,8 +183,7 @@ def store_sales_cross_validation(spark: SparkSession, data_dir: str, k_min: int
     from pyspark.ml.feature import Bucketizer
 
     data = _features_with_key(spark, data_dir)
-    enc = SalesEncoding(data)
-    feats = enc.features()
+    enc = SalesEncoding(data, ["holiday_flag"])
     order = ["store", "year", "month", "day", LABEL, "holiday_flag", "temperature", "fuel_price", "cpi",
              "unemployment", "_key"]
     n = data.count()
@@ -162,28 +192,40 @@ def store_sales_cross_validation(spark: SparkSession, data_dir: str, k_min: int
     splits = [-math.inf] + [float(c) for c in cuts] + [math.inf]
     seg = Bucketizer(splits=splits, inputCol="_posd", outputCol="_seg").transform(
         ranked.withColumn("_posd", F.col("_pos").cast("double")))
-    shift = data.agg(F.avg(LABEL)).collect()[0][0] or 0.0
-    mom = moments_by(seg, [e for _, e in feats], F.col(LABEL), ["_seg"], shift)
-    p = len(feats)
-    zero = Moments(0.0, np.zeros(p), np.zeros((p, p)), 0.0, 0.0, np.zeros(p))
+    first, shift = data.agg(F.min("store"), F.avg(LABEL)).collect()[0]
+    g = _row_vector(enc, shift or 0.0)
+    p = len(g)
+    seg = seg.select("store", F.col("_seg").cast("int").alias("_seg"), *[x.alias(f"g{i}") for i, x in enumerate(g)]).persist()
+    g = [F.col(f"g{i}") for i in range(p)]
+    products = summed_products(seg, g, ["_seg"])
+    none = np.zeros((p, p))
+    total = sum(products.values(), none)
+
+    # One row per segment and fold count: as many as the fold counts make, whatever the data.
     seg_starts = [0] + cuts
-    seg_m = [mom.get((float(i),), zero) for i in range(len(seg_starts))]
-    total = zero
-    for m in seg_m:
-        total = total + m
+    fold_of = [(i, k, int(np.searchsorted(_fold_bounds(n, k), s, "right"))) for k in range(k_min, k_max + 1)
+               for i, s in enumerate(seg_starts)]
+    folds = F.broadcast(spark.createDataFrame(fold_of, "_seg int, k int, fold int"))
+    add_up = [F.sum(x).alias(f"g{i}") for i, x in enumerate(g)]
+    by_store = seg.where(F.col("store") != F.lit(first)).groupBy("_seg", "store").agg(*add_up)
+    whole = by_store.groupBy("store").agg(F.array(*[F.sum(x) for x in g]).alias("whole"))
+    held = by_store.join(folds, "_seg").groupBy("k", "fold", "store").agg(F.array(*[F.sum(x) for x in g]).alias("held"))
+    rest = F.zip_with("whole", "held", lambda a, b: a - b)
+    levels = held.join(whole, "store").select("k", "fold", "held", F.lit(alpha).alias("alpha"), F.explode(
+        F.create_map(F.lit("whole"), F.col("whole"), F.lit("rest"), rest)).alias("part", "fit"))
+    all_terms, _ = level_terms(whole.select(F.col("whole").alias("fit"), F.col("whole").alias("held"), F.lit(alpha).alias("alpha")), [], p)
+    fit_terms, held_terms = level_terms(levels, ["k", "fold", "part"], p)
+    seg.unpersist()
     rows = []
     for k in range(k_min, k_max + 1):
-        bounds = _fold_bounds(n, k)
-        scores, lo = [], 0
-        for hi in bounds:
-            fold = zero
-            for i, s0 in enumerate(seg_starts):
-                if lo <= s0 < hi:
-                    fold = fold + seg_m[i]
-            b, w = solve_ridge(total - fold, alpha)
-            tot = sst(fold)
-            scores.append(1.0 - sse(fold, b, w) / tot if tot > 0 else float("nan"))
-            lo = hi
+        scores = []
+        for f in range(k):
+            fold = sum((products.get((i,), none) for i, kk, ff in fold_of if kk == k and ff == f), none)
+            # Stores outside the fold keep their whole sums; those in it lose the fold's rows.
+            terms = all_terms.get((), none) - fit_terms.get((k, f, "whole"), none) + fit_terms.get((k, f, "rest"), none)
+            e = solve_products(total - fold - terms, alpha)
+            r2 = r2_of_products(fold, float(e @ (fold + held_terms.get((k, f, "rest"), none)) @ e))
+            scores.append(float("nan") if r2 is None else r2)
         arr = np.array(scores, dtype=float)
         rows.append([k, float(np.mean(arr)), float(np.std(arr))])
     best_mean = max(r[1] for r in rows)
