@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from tidewater.session import scratch_path
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+#: Rows sent to Python at a time while a table is stored; whole texts of more rows fill an executor's memory.
+STORED_BATCH_ROWS = 1000
 
 
 def words(text: str | None) -> list[bytes]:
@@ -31,14 +34,19 @@ def text_blocks(texts: list[str | None], chars: int = 2_000_000) -> Iterator[lis
 
 
 @contextmanager
-def released_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Delete the shuffle files of each query inside the block as soon as the query ends."""
-    before = spark.conf.get(_CLEANUP, "false")
-    spark.conf.set(_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Hold a session setting at ``value`` inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Delete the shuffle files of each query inside the block as soon as the query ends."""
+    return _setting(spark, _CLEANUP, "true")
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -49,7 +57,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    with released_shuffles(spark):
+    with released_shuffles(spark), _setting(spark, _BATCH_ROWS, str(STORED_BATCH_ROWS)):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
