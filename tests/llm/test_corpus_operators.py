@@ -167,6 +167,17 @@ def test_benchmark_items_are_found(spark, docs, rows, nothing):
     assert decontamination.benchmark_matches(docs, items.limit(0)).count() == 0
 
 
+def test_items_with_swapped_halves_are_found(spark):
+    """Also if another text has the same id, or none of them has one."""
+    rng = random.Random(12)
+    item = _words(rng, 50).split()
+    swapped = " ".join([*_words(rng, 70).split(), *item[25:], *item[:25], *_words(rng, 70).split()])
+    data = spark.createDataFrame([(1, swapped), (1, _words(rng, 200)), (None, swapped), (2, " ".join(item[:25]))], "doc_id int, text string")
+    items = spark.createDataFrame([(7, " ".join(item))], "item_id int, text string")
+    found = {r["doc_id"]: (r["item_id"], r["start"], round(r["similarity"], 2)) for r in decontamination.benchmark_matches(data, items).collect()}
+    assert found == {1: (7, 70, 0.84), None: (7, 70, 0.84)}
+
+
 def test_secrets_of_every_kind(spark, nothing):
     """All keys here are made up for the test."""
     rng = random.Random(8)

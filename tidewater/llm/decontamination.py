@@ -1,8 +1,8 @@
 """Documents that hold benchmark items, found by SimHash over item-sized windows.
 
-All work is done by Spark's own functions. Windows as long as an item are laid
-wherever a document has one of the item's word shingles (any other window has
-similarity zero), and get a SimHash. Fingerprints are cut into more blocks than
+All work is done by Spark's own functions. Windows as long as an item are laid at
+every start from which enough of the window's word shingles occur in items of that
+length (any other window is less similar than asked), and get a SimHash. Fingerprints are cut into more blocks than
 bits may differ, so every pair within the radius agrees in a block and meets in
 an equality join. The exact weighted similarity of the shingles then decides.
 """
@@ -64,9 +64,20 @@ def simhash(hashes: Column) -> Column:
     return out
 
 
+def _bounds(radius: int) -> list[int]:
+    return [64 * i // (radius + 1) for i in range(radius + 2)]
+
+
+def _first_equal_block(difference: Column, radius: int) -> Column:
+    """The first block without a bit of ``difference``; a pair that agrees in several is scored in this one only."""
+    bounds = _bounds(radius)
+    return F.coalesce(*[F.when(F.shiftrightunsigned(difference, a).bitwiseAND((1 << (b - a)) - 1) == 0, F.lit(i))
+                        for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])
+
+
 def _blocks(fingerprint: str, radius: int) -> Column:
     """One key for each of ``radius`` + 1 blocks of bits: within the radius at least one is equal."""
-    bounds = [64 * i // (radius + 1) for i in range(radius + 2)]
+    bounds = _bounds(radius)
     return F.array(*[F.struct(F.lit(i).alias("block"), F.shiftrightunsigned(fingerprint, a).bitwiseAND((1 << (b - a)) - 1).alias("bits"))
                      for i, (a, b) in enumerate(zip(bounds, bounds[1:]))])
 
@@ -84,6 +95,16 @@ def weighted_similarity(a: str, b: str) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
+def _starts(places: Column, shingles: Column, least: Column) -> Column:
+    """Every start from which a window of ``shingles`` covers at least ``least`` of the sorted ``places``, once each."""
+    def run(first: Column, i: Column) -> Column:
+        last = F.get(places, i + least - 1)
+        low = F.greatest(last - shingles + 1, F.coalesce(F.get(places, i - 1) + 1, F.lit(0)))
+        return F.when(low <= first, F.sequence(low, first)).otherwise(F.array().cast("array<int>"))
+
+    return F.flatten(F.transform(F.slice(places, 1, F.greatest(F.size(places) - least + 1, F.lit(0))), run))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Which rows of ``docs`` (doc_id, text) hold which ``items`` (item_id, text), and where best.
@@ -100,7 +121,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = SH
         "item_id", F.size("words").alias("n"), size.alias("size"),
         _let(shingles, lambda h: F.struct(h.alias("shingles"), simhash(h).alias("item_print"))).alias("s")).select(
         "item_id", "n", "size", "s.*"), "benchmark-items")
-    places = known.select("n", "size", F.posexplode("shingles").alias("at", "shingle")).distinct()
+    places = known.select("n", "size", F.explode("shingles").alias("shingle")).distinct()
     summary = known.agg(F.collect_set("size"), F.sum(F.size("shingles"))).first()
     small = (summary[1] or 0) <= BROADCAST_SHINGLES
     sized = (lambda df: F.broadcast(df)) if small else (lambda df: df)
@@ -110,19 +131,31 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = SH
     if not sizes:
         return docs.select("doc_id", F.lit(0).alias("n")).limit(0).join(items.select("item_id").limit(0)).select(
             "doc_id", "item_id", F.lit(0.0).alias("similarity"), F.lit(0).alias("start"))
-    per_doc = docs.select("doc_id", _let(normal_words("text"), lambda w:
+    # Different texts may share an id, so a text is known by its hash too.
+    texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
+    per_doc = texts.select("doc_id", "text_hash", _let(normal_words("text"), lambda w:
         F.array(*[F.struct(F.lit(k).alias("size"), _shingles(w, k).alias("hashes")) for k in sizes])).alias("by_size"))
-    found = per_doc.select("doc_id", F.explode_outer("by_size").alias("s")).select(
-        "doc_id", "s.size", "s.hashes", F.posexplode_outer("s.hashes").alias("place", "shingle"))
-    windows = found.join(sized(places), ["size", "shingle"]).select(
-        "doc_id", "size", "n", F.greatest(F.col("place") - F.col("at"), F.lit(0)).alias("start"), "hashes").select(
-        "doc_id", "size", "n", "start", F.slice("hashes", F.col("start") + 1, F.col("n") - F.col("size") + 1).alias("window"))
-    windows = stored(windows.dropDuplicates(["doc_id", "size", "n", "start"]).withColumn(
-        "print", simhash(F.col("window"))), "benchmark-windows")
+    found = per_doc.select("doc_id", "text_hash", F.explode("by_size").alias("s")).select(
+        "doc_id", "text_hash", "s.size", F.posexplode("s.hashes").alias("place", "shingle"))
+    # Similarity is at most the shared part of the item's shingles.
+    length = F.col("n") - F.col("size") + 1
+    least = F.greatest(F.ceil(length * min_similarity - 1e-9).cast("int"), F.lit(1))
+    laid = stored(found.join(sized(places), ["size", "shingle"]).groupBy("doc_id", "text_hash", "size", "n").agg(
+        F.sort_array(F.collect_set("place")).alias("places")).select(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "n", _starts(F.col("places"), length, least).alias("starts")).where(
+        "size(starts) > 0"), "benchmark-places")
+    hashes = F.coalesce(*[F.when(F.col("size") == k, _shingles(normal_words("text"), k)) for k in sizes])
+    windows = texts.join(laid, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select(
+        "doc_id", "size", "n", "starts", hashes.alias("hashes")).select(
+        "doc_id", "size", "n", "hashes", F.explode("starts").alias("start")).select(
+        "doc_id", "size", "n", "start", F.slice("hashes", F.col("start") + 1, length).alias("window"))
+    windows = stored(windows.withColumn("print", simhash(F.col("window"))), "benchmark-windows")
 
     left = windows.select("*", F.explode(_blocks("print", radius)).alias("key"))
     right = known.select("item_id", "n", "size", "shingles", "item_print", F.explode(_blocks("item_print", radius)).alias("key"))
-    near = left.join(sized(right), ["size", "n", "key"]).where(F.bit_count(F.col("print").bitwiseXOR(F.col("item_print"))) <= radius)
+    difference = F.col("print").bitwiseXOR(F.col("item_print"))
+    near = left.join(sized(right), ["size", "n", "key"]).where(
+        (F.bit_count(difference) <= radius) & (F.col("key.block") == _first_equal_block(difference, radius)))
     scored = near.select("doc_id", "item_id", "start", weighted_similarity("window", "shingles").alias("similarity"))
     return scored.where(F.col("similarity") >= min_similarity).groupBy("doc_id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("start")).alias("back"))).alias("best")).select(
