@@ -20,6 +20,11 @@ from tidewater.llm.simhash import near_duplicates
 from tidewater.sources.tables import read_table
 
 
+def _keyed(docs: DataFrame, label: str) -> DataFrame:
+    """``docs`` stored with a ``row_id`` of its own for every row; a doc_id may be missing or stand on several rows."""
+    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), label)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the line model takes for good; it is fitted on the labelled ones."""
     model = train_line_model(docs, read_table(spark, data_dir, "labels"))
@@ -27,15 +32,19 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group: the one with the smallest id. Rows without an id stay."""
-    copies = stored(near_duplicates(docs).where("doc_id <> component_id").select("doc_id"), "copies")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """One row of each near-duplicate group: one with the smallest id, or any if none has an id."""
+    rows = _keyed(docs, "rows-to-compare")
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
+    first = groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")).select("first.row_id")
+    return rows.join(stored(first, "first-copies"), "row_id", "left_semi").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    leaks = benchmark_matches(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(stored(leaks, "leaks"), "doc_id", "left_anti").select(docs.columns)
+    """Rows that hold no benchmark item."""
+    rows = _keyed(docs, "rows-to-search")
+    leaks = benchmark_matches(rows.select(F.col("row_id").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(stored(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "leaks"), "row_id", "left_anti").select(docs.columns)
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
