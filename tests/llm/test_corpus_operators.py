@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 
 import numpy as np
@@ -222,3 +223,19 @@ def test_licences_pass_down_to_the_nearest_folder(spark):
     got = {r["path"]: (r["license"], r["origin"]) for r in licenses.scan_licenses(files).collect()}
     assert got == {"a/LICENSE": ("MIT", "notice"), "a/b/c/x.py": ("Apache-2.0", "folder"), "a/b/COPYING": ("Apache-2.0", "notice"),
                    "a/y.py": ("proprietary", "notice"), "z.py": (None, None), None: (None, None)}
+
+
+def test_keys_joined_to_words_are_found():
+    """All keys here are made up for the test."""
+    rng = random.Random(9)
+    names = re.findall("[A-Za-z]{3,}", " ".join(f.__doc__ for f in (np.ndarray, np.einsum, np.linalg.svd, np.pad, np.quantile)))
+    ordinary = secrets.pair_counts([*names, *secrets.compound_names(names)])
+    ratio = secrets.log_ratio(secrets.pair_counts(secrets.random_strings(2000)), ordinary)
+    path = "the/other/one/in/that/order/" * 3
+    for letters in (secrets.ALPHABET[:62], secrets.ALPHABET[:52]):
+        for _ in range(20):
+            key, other = ("".join(rng.choices(letters, k=32)) for _ in range(2))
+            text = f"see {path}{key}/{path}{other} there"
+            found = [(a, b) for a, _, b, _ in secrets.find_secrets(text, ratio)]
+            assert all(any(a <= text.index(k) and text.index(k) + 32 <= b for a, b in found) for k in (key, other)), text
+    assert secrets.find_secrets(f"see {path} there", ratio) == []

@@ -1,9 +1,9 @@
 """Secrets in texts: fixed patterns, and random-looking strings told by character Markov models.
 
 Two first-order Markov models of characters, one of random strings and one of
-ordinary identifiers, are fitted to labelled samples. A string whose
-log-likelihood is much higher under the first is reported as a secret, beside
-what the fixed patterns find.
+ordinary identifiers, are fitted to labelled samples. A string, or a part of it,
+whose log-likelihood is much higher under the first is reported as a secret,
+beside what the fixed patterns find.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 _HEX = re.compile(r"[0-9a-f]{32,}")
 
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
-#: A string is looked at from this many characters on, if it has letters and digits.
+#: A string or a part of one is looked at from this many characters on, if it has letters.
 MIN_STRING = 16
 _STRING = re.compile(r"[A-Za-z0-9+/_=-]{%d,}" % MIN_STRING)
+SEPARATORS = "+/_=-"
 _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 #: Log-likelihood ratio from which a string is a secret: random is e^12 times as likely.
 MIN_RATIO = 12.0
@@ -91,6 +92,36 @@ def ordinary_counts(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> np.ndarr
     return np.sum([np.zeros(size * size, np.int64), *sums], axis=0).reshape(size, size)
 
 
+def random_parts(s: str, ratio: np.ndarray) -> list[tuple[int, int]]:
+    """Start and end of what looks random in ``s``: the whole, or else its likeliest parts up to the next separators.
+
+    Ordinary words joined to a key, as in a path, so can't outweigh it.
+    """
+    codes = _codes([s])
+    score = ratio[codes[:-1], codes[1:]]
+    if score.sum() >= MIN_RATIO:
+        return [(0, len(s))]
+    found, todo = [], [(0, len(s))]
+    while todo:
+        low, high = todo.pop()
+        if high - low < MIN_STRING:
+            continue
+        total = np.append(0, np.cumsum(score[low:high]))
+        rise = total - np.minimum.accumulate(total)
+        end = int(rise.argmax())
+        if rise[end] < MIN_RATIO:
+            continue
+        start, end = low + int(total[:end].argmin()), low + end
+        while start > low and s[start - 1] not in SEPARATORS:
+            start -= 1
+        while end < high and s[end] not in SEPARATORS:
+            end += 1
+        if end - start >= MIN_STRING and re.search("[A-Za-z]", s[start:end]):
+            found.append((start, end))
+        todo += [(low, start), (end, high)]
+    return found
+
+
 def find_secrets(text: str | None, ratio: np.ndarray) -> list[tuple[int, int, int, int]]:
     """All secrets of a text as (start, kind's place in KINDS, end, start of the secret value), sorted."""
     text = text or ""
@@ -104,12 +135,13 @@ def find_secrets(text: str | None, ratio: np.ndarray) -> list[tuple[int, int, in
     for m in _STRING.finditer(text):  # a long hexadecimal number is part of such a string
         s, at = m.group(), m.start()
         found += [(at + h.start(), 2, at + h.end(), at + h.start()) for h in _HEX.finditer(s)]
-        if not s.isalpha() and re.search("[0-9]", s) and re.search("[A-Za-z]", s):
-            strings.append((at, m.end(), s))
-    for start, end, s in strings:
-        codes = _codes([s])
-        if ratio[codes[:-1], codes[1:]].sum() >= MIN_RATIO and not any(a < end and start < b for a, k, b, _ in found if k < 3):
-            found.append((start, 3, end, start))
+        strings.append((at, m.end()))
+    fixed = sorted((a, b) for a, _, b, _ in found)
+    for at, stop in strings:  # what the fixed patterns leave of each string
+        for a, b in [*((a, b) for a, b in fixed if a < stop and at < b), (stop, stop)]:
+            if a - at >= MIN_STRING and re.search("[A-Za-z]", text[at:a]):
+                found += [(at + x, 3, at + y, at + x) for x, y in random_parts(text[at:a], ratio)]
+            at = max(at, b)
     return sorted(found)
 
 
