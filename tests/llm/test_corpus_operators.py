@@ -239,3 +239,17 @@ def test_keys_joined_to_words_are_found():
             found = [(a, b) for a, _, b, _ in secrets.find_secrets(text, ratio)]
             assert all(any(a <= text.index(k) and text.index(k) + 32 <= b for a, b in found) for k in (key, other)), text
     assert secrets.find_secrets(f"see {path} there", ratio) == []
+
+
+def test_pages_without_a_body_tag_keep_their_text():
+    trees = main_text.train_page_model()
+    pages = ["Plain text & no tag", "One <b>bold</b> word<br>and <a href='/'>a link</a>", "", "  <br> "]
+    assert main_text.page_texts(pages, trees) == ["Plain text & no tag", "One bold word and a link", "", ""]
+    inside = "Loose text<article><h1>A</h1><p>Paragraph</p></article>and the rest"
+    whole = main_text.parse(f"<html><head><title>Name</title></head><body>{inside}</body></html>")
+    for page in (f"<title>Name</title>{inside}", f"<head><title>Name</title>{inside}", f"<head><title>Name</title></head><body>{inside[:40]}</body>{inside[40:]}"):
+        nodes, found = main_text.parse(page)
+        tags = [n.tag for n in nodes if n.tag not in ("head", "title")]
+        assert tags == [n.tag for n in whole[0] if n.tag not in ("head", "title")]
+        assert all(node for node, _, s, _ in found if s.strip())
+    assert main_text.page_texts([f"<title>Name</title>{inside}"], trees) == main_text.page_texts([f"<head><title>Name</title></head><body>{inside}</body>"], trees)

@@ -54,13 +54,23 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str, bool]]]:
     """Block elements in page order, and pieces of text as (node, block number, raw text, inside a link).
 
     Text pieces with one block number stand on one line. Missing end tags are
-    supplied; an element left open ends with its parent.
+    supplied; an element left open ends with its parent. As in browsers, the body
+    opens with the first text or block outside the head if its tag is missing, and
+    what follows its end tag still belongs to it.
     """
     nodes, pieces = [Node("html", frozenset(), -1, 0)], []
     stack, block, links, at = [0], 0, 0, 0
+
+    def open_body() -> None:
+        if nodes[stack[-1]].tag in ("html", "head"):
+            nodes.append(Node("body", frozenset(), 0, 1))
+            stack[1:] = [len(nodes) - 1]
+
     while at < len(page):
         m = _TAG.search(page, at)
         if (end := m.start() if m else len(page)) > at:
+            if not page[at:end].isspace():
+                open_body()
             pieces.append((stack[-1], block, page[at:end], links > 0))
         if not m:
             break
@@ -82,8 +92,10 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str, bool]]]:
             if closing:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if nodes[stack[i]].tag == name), None)
                 if depth:
-                    del stack[depth:]
-            elif name not in VOID_TAGS and name != "html":
+                    del stack[depth + (name == "body"):]
+            elif name not in VOID_TAGS and name != "html" and not (name == "body" and any(nodes[i].tag == "body" for i in stack)):
+                if name not in ("head", "title", "body"):
+                    open_body()
                 # A paragraph ends where another block starts.
                 while len(stack) > 1 and nodes[stack[-1]].tag in CLOSES.get(name, ("p",)):
                     stack.pop()
@@ -227,7 +239,7 @@ def page_texts(pages: list[str | None], trees: tuple[np.ndarray, np.ndarray]) ->
     for (nodes, pieces), score in zip(parsed, scores):
         keep, blocks = kept_nodes(nodes, score), {}
         for node, block, s, _ in pieces:
-            if node and keep[node]:
+            if keep[node]:
                 blocks.setdefault(block, []).append(s)
         lines = [" ".join(html.unescape("".join(b)).split()) for b in blocks.values()]
         out.append("\n".join(x for x in lines if x))
