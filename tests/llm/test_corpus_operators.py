@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from sentencepiece import SentencePieceProcessor
 
 from tidewater.llm import decontamination, licenses, line_quality, main_text, pieces, repeated_spans, rules, secrets, simhash, trust
@@ -253,3 +254,21 @@ def test_pages_without_a_body_tag_keep_their_text():
         assert tags == [n.tag for n in whole[0] if n.tag not in ("head", "title")]
         assert all(node for node, _, s, _ in found if s.strip())
     assert main_text.page_texts([f"<title>Name</title>{inside}"], trees) == main_text.page_texts([f"<head><title>Name</title></head><body>{inside}</body>"], trees)
+
+
+def test_a_common_phrase_does_not_fill_one_bucket(spark, docs, rows):
+    rng = random.Random(14)
+    phrase, twice = _words(rng, 30), _words(rng, 8)
+    texts = [f"{_words(rng, 20)} {phrase} {_words(rng, 20)}" for _ in range(300)] + [f"{_words(rng, 9)} {phrase} {twice}" for _ in range(2)]
+    data = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(4)
+    largest = 10_000
+    large = repeated_spans._large_buckets(data, 35, 8, largest)
+    sent = repeated_spans._send(data, 35, 8, large).where("lines IS NOT NULL").collect()
+    sizes = Counter()
+    for r in sent:
+        sizes[r["bucket"], r["part"]] += len(zstandard.decompress(r["lines"]))
+    assert large and max(sizes.values()) < 2 * largest
+    removed = {r["doc_id"]: r["n_removed"] for r in repeated_spans.remove_repeated(data, largest=largest).collect()}
+    assert removed == {i: 38 * (i >= 300) for i in range(302)}
+    whole, divided = (Counter(map(tuple, repeated_spans.remove_repeated(docs, largest=n).collect())) for n in (1 << 40, 20_000))
+    assert whole == divided

@@ -5,7 +5,8 @@ among the short word groups inside it. Consecutive windows with one minimiser ar
 sent as a single packed string to the bucket of that minimiser, so equal windows
 meet in one bucket while most words travel about three times and not once for
 every window. A bucket sorts the hashes of its windows, compares neighbours with
-equal hashes word for word, and reports the ranges of words to remove.
+equal hashes word for word, and reports the ranges of words to remove. A bucket
+that a common phrase makes too large is divided by the hashes of whole windows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tidewater.llm.common import stored, words
 from tidewater.sources.tables import read_table
@@ -26,6 +28,8 @@ WINDOW_WORDS = 35
 MINIMISER_WORDS = 4
 #: Text handled at a time, packed strings a task gathers before it sends them, and a bucket's packed text, in bytes.
 BLOCK_BYTES, SEND_BYTES, BUCKET_BYTES = 2 << 20, 24 << 20, 24 << 20
+#: Packed text from which a bucket is divided, in bytes.
+LARGEST_BUCKET = 2 * BUCKET_BYTES
 _FACTOR = 0x9E3779B97F4A7C15
 _INVERSE = pow(_FACTOR, -1, 1 << 64)
 
@@ -93,48 +97,78 @@ def _blocks(batches: Iterator[pd.DataFrame]) -> Iterator[dict[str, int]]:
         yield block
 
 
-def _send(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Packed strings by bucket: zstd-compressed lines and, per line, the text and word it starts at.
+def _packed(batches: Iterator[pd.DataFrame], window: int) -> Iterator[tuple[dict, list]]:
+    """Packed strings with their owner, the text and word they start at, and ranges known to be repeated.
 
     What a task sees twice is repeated for certain: it goes out once without an
     owner, and its ranges are sent as known. A passage in very many documents
     so reaches its bucket once for each task and not for each document.
     """
+    packed, known, size = {}, [], 0
+    for block in _blocks(batches):
+        keys = [hashlib.md5(t.encode("utf-8", "surrogatepass")).hexdigest() for t in block]
+        tokens = [words(t) for t in block]
+        known += [(k, 0, len(t)) for k, t, n in zip(keys, tokens, block.values()) if n > 1 and len(t) >= window]
+        copied = {i for i, n in enumerate(block.values()) if n > 1}
+        for i, start, minimiser, s in super_kmers(tokens, window):
+            length = s.count(b" ") + 1
+            if (minimiser, s) in packed:
+                before = packed[minimiser, s]
+                known += [(keys[i], start, start + length)] + ([(*before, before[1] + length)] if before else [])
+                packed[minimiser, s] = None
+            else:
+                packed[minimiser, s] = None if i in copied else (keys[i], start)
+                size += len(s)
+        if size >= SEND_BYTES or len(known) >= 200_000:
+            yield packed, known
+            packed, known, size = {}, [], 0
+    yield packed, known
+
+
+def _large_buckets(docs: DataFrame, window: int, buckets: int, largest: int) -> dict[int, int]:
+    """Buckets of more than ``largest`` bytes, and in how many parts their single windows are as small."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        packed, known, size = {}, [], 0
+        for packed, _ in _packed(batches, window):
+            sizes: dict[int, list[int]] = {}
+            for m, s in packed:
+                n, total = s.count(b" ") + 1, sizes.setdefault(m % buckets, [0, 0])
+                total[0] += len(s)
+                total[1] += len(s) * window * (n - window + 1) // n
+            yield pd.DataFrame([(b, *x) for b, x in sizes.items()], columns=["bucket", "bytes", "window_bytes"])
+
+    sizes = docs.select("text").mapInPandas(run, "bucket bigint, bytes bigint, window_bytes bigint")
+    large = sizes.groupBy("bucket").agg(F.sum("bytes").alias("bytes"), F.sum("window_bytes").alias("window_bytes")).where(F.col("bytes") > largest)
+    return {r["bucket"]: r["window_bytes"] // largest + 1 for r in large.collect()}
+
 
-        def flush() -> pd.DataFrame:
-            by_bucket: dict[int, list] = {}
+def _send(docs: DataFrame, window: int, buckets: int, large: dict[int, int]) -> DataFrame:
+    """Packed strings by bucket and part: zstd-compressed lines and, per line, the text and word it starts at.
+
+    Strings of ``large`` buckets are cut into their windows, and the hash of a whole
+    window chooses its part: equal windows still meet, others with one minimiser part.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for packed, known in _packed(batches, window):
+            by_bucket: dict[tuple[int, int], list] = {}
             for (m, s), owner in packed.items():
-                by_bucket.setdefault(m % buckets, []).append((s, *(owner or ("", 0))))
-            rows = [(b, zstandard.compress(b"\n".join([x[0] for x in got]), 1), [x[1] for x in got], [x[2] for x in got], None)
+                bucket = m % buckets
+                if bucket not in large:
+                    by_bucket.setdefault((bucket, 0), []).append((s, *(owner or ("", 0))))
+                    continue
+                tokens = s.split(b" ")
+                for i in range(len(tokens) - window + 1):
+                    w = b" ".join(tokens[i:i + window])
+                    by_bucket.setdefault((bucket, xxh64_intdigest(w) % large[bucket]), []).append((w, *((owner[0], owner[1] + i) if owner else ("", 0))))
+            rows = [(*b, zstandard.compress(b"\n".join([x[0] for x in got]), 1), [x[1] for x in got], [x[2] for x in got], None)
                     for b, got in by_bucket.items()]
             if known:
-                rows.append((int(known[0][0][:12], 16) % buckets, None, [k[0] for k in known], [k[1] for k in known], [k[2] for k in known]))
-            return pd.DataFrame(rows, columns=["bucket", "lines", "texts", "starts", "ends"])
-
-        for block in _blocks(batches):
-            keys = [hashlib.md5(t.encode("utf-8", "surrogatepass")).hexdigest() for t in block]
-            tokens = [words(t) for t in block]
-            known += [(k, 0, len(t)) for k, t, n in zip(keys, tokens, block.values()) if n > 1 and len(t) >= window]
-            copied = {i for i, n in enumerate(block.values()) if n > 1}
-            for i, start, minimiser, s in super_kmers(tokens, window):
-                length = s.count(b" ") + 1
-                if (minimiser, s) in packed:
-                    before = packed[minimiser, s]
-                    known += [(keys[i], start, start + length)] + ([(*before, before[1] + length)] if before else [])
-                    packed[minimiser, s] = None
-                else:
-                    packed[minimiser, s] = None if i in copied else (keys[i], start)
-                    size += len(s)
-            if size >= SEND_BYTES or len(known) >= 200_000:
-                yield flush()
-                packed, known, size = {}, [], 0
-        yield flush()
+                rows.append((int(known[0][0][:12], 16) % buckets, 0, None, [k[0] for k in known], [k[1] for k in known], [k[2] for k in known]))
+            yield pd.DataFrame(rows, columns=["bucket", "part", "lines", "texts", "starts", "ends"])
 
     return docs.select("text").mapInPandas(
-        run, "bucket bigint, lines binary, texts array<string>, starts array<bigint>, ends array<bigint>")
+        run, "bucket bigint, part bigint, lines binary, texts array<string>, starts array<bigint>, ends array<bigint>")
 
 
 def repeated_in_bucket(lines: list[bytes], owned: np.ndarray, window: int) -> Iterator[tuple[int, int, int]]:
@@ -183,7 +217,7 @@ def repeated_in_bucket(lines: list[bytes], owned: np.ndarray, window: int) -> It
     yield from zip(line[new].tolist(), word[new].tolist(), (word[last] + window).tolist())
 
 
-def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS, largest: int = LARGEST_BUCKET) -> DataFrame:
     """Ranges of words that repeated windows cover: (text_md5, start, end), one or more rows for each such text."""
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     buckets = 4 * size // BUCKET_BYTES + 8  # grows with the corpus, so a bucket doesn't
@@ -201,10 +235,11 @@ def repeated_ranges(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
         out += [(texts[i], starts[i] + a, starts[i] + b) for i, a, b in repeated_in_bucket(lines, owned, window)]
         return pd.DataFrame(out, columns=["text_md5", "start", "end"])
 
-    return _send(docs, window, buckets).groupBy("bucket").applyInPandas(count, "text_md5 string, start bigint, end bigint")
+    sent = _send(docs, window, buckets, _large_buckets(docs, window, buckets, largest))
+    return sent.groupBy("bucket", "part").applyInPandas(count, "text_md5 string, start bigint, end bigint")
 
 
-def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS, largest: int = LARGEST_BUCKET) -> DataFrame:
     """Remove every word that a repeated window covers from every row of ``docs`` (doc_id, text).
 
     Returns doc_id, n_words, n_removed and ``kept_text``, the other words joined by
@@ -212,7 +247,7 @@ def remove_repeated(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     same text too; copies of a text so remove each other. Texts with fewer words
     than a window, empty and null ones lose nothing.
     """
-    ranges = stored(repeated_ranges(docs, window).groupBy("text_md5").agg(
+    ranges = stored(repeated_ranges(docs, window, largest).groupBy("text_md5").agg(
         F.collect_set(F.struct("start", "end")).alias("ranges")), "repeated-ranges")
     keyed = docs.select(F.col("doc_id").cast("bigint"), "text", F.md5(F.col("text").cast("binary")).alias("text_md5"))
 
