@@ -272,3 +272,39 @@ def test_a_common_phrase_does_not_fill_one_bucket(spark, docs, rows):
     assert removed == {i: 38 * (i >= 300) for i in range(302)}
     whole, divided = (Counter(map(tuple, repeated_spans.remove_repeated(docs, largest=n).collect())) for n in (1 << 40, 20_000))
     assert whole == divided
+
+
+def test_windows_match_brute_force(spark):
+    """Copies of items with changed words, at the start, inside and at the end of texts."""
+    rng = random.Random(21)
+    items = {i: _words(rng, rng.choice([12, 30, 50])).split() for i in range(6)}
+    texts = {}
+    for n in range(60):
+        copy = list(items[n % 6])
+        for _ in range(rng.randint(0, 1)):
+            copy[rng.randrange(len(copy))] = "other"
+        copy = copy[:len(copy) - rng.randint(0, 3)]
+        texts[n] = [*_words(rng, rng.choice([0, 20])).split(), *copy, *_words(rng, rng.choice([0, 20])).split()]
+
+    def best(text, item):
+        grams = lambda t: [tuple(t[i:i + 5]) for i in range(len(t) - 4)]
+        a, b = grams(text), Counter(grams(item))
+        found = []
+        for start in range(len(a)):
+            w = Counter(a[start:start + b.total()])
+            found.append((w & b).total() / (w | b).total())
+        return max(found, default=0)
+
+    expected = {(n, i): round(s, 6) for n, t in texts.items() for i, item in items.items() if (s := best(t, item)) >= 0.8}
+    data = spark.createDataFrame([(n, " ".join(t)) for n, t in texts.items()], "doc_id int, text string")
+    known = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id int, text string")
+    got = {(r["doc_id"], r["item_id"]): round(r["similarity"], 6) for r in decontamination.benchmark_matches(data, known).collect()}
+    assert len(expected) > 20 and got == expected
+
+
+def test_time_for_many_keys_grows_with_their_number():
+    """Keys made up for the test."""
+    rng = random.Random(2)
+    flat = np.zeros((len(secrets.ALPHABET) + 1,) * 2)
+    text = " ".join(f"token={''.join(rng.choices('abcdef0123456789', k=32))}" for _ in range(100_000))
+    assert len(secrets.find_secrets(text, flat)) == 200_000

@@ -2,9 +2,9 @@
 
 All work is done by Spark's own functions. Windows as long as an item are laid at
 every start from which enough of the window's word shingles occur in items of that
-length (any other window is less similar than asked), and get a SimHash. Fingerprints are cut into more blocks than
-bits may differ, so every pair within the radius agrees in a block and meets in
-an equality join. The exact weighted similarity of the shingles then decides.
+length (any other window is less similar than asked), and get a SimHash.
+Fingerprints are cut into more blocks than bits may differ, so every pair within
+the radius agrees in a block and meets in an equality join. The exact weighted similarity of the shingles then decides.
 """
 
 from __future__ import annotations
@@ -105,6 +105,17 @@ def _starts(places: Column, shingles: Column, least: Column) -> Column:
     return F.flatten(F.transform(F.slice(places, 1, F.greatest(F.size(places) - least + 1, F.lit(0))), run))
 
 
+def _possible_starts(places: Column, shingles: Column, total: Column, similarity: float) -> Column:
+    """Starts of all windows that can be as similar as ``similarity`` to an item of as many ``shingles``.
+
+    A full window then shares 2 s / (1 + s) of them, and one cut short by the end of
+    the text, which has ``total`` shingles, at least the part s.
+    """
+    part = lambda p: F.greatest(F.ceil(shingles * p - 1e-9).cast("int"), F.lit(1))
+    full = F.filter(_starts(places, shingles, part(2 * similarity / (1 + similarity))), lambda at: at <= total - shingles)
+    return F.concat(full, F.filter(_starts(places, shingles, part(similarity)), lambda at: at > total - shingles))
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = SHINGLE_WORDS,
                       min_similarity: float = MIN_SIMILARITY, radius: int = RADIUS) -> DataFrame:
     """Which rows of ``docs`` (doc_id, text) hold which ``items`` (item_id, text), and where best.
@@ -136,13 +147,11 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, shingle_words: int = SH
     per_doc = texts.select("doc_id", "text_hash", _let(normal_words("text"), lambda w:
         F.array(*[F.struct(F.lit(k).alias("size"), _shingles(w, k).alias("hashes")) for k in sizes])).alias("by_size"))
     found = per_doc.select("doc_id", "text_hash", F.explode("by_size").alias("s")).select(
-        "doc_id", "text_hash", "s.size", F.posexplode("s.hashes").alias("place", "shingle"))
-    # Similarity is at most the shared part of the item's shingles.
+        "doc_id", "text_hash", "s.size", F.size("s.hashes").alias("total"), F.posexplode("s.hashes").alias("place", "shingle"))
     length = F.col("n") - F.col("size") + 1
-    least = F.greatest(F.ceil(length * min_similarity - 1e-9).cast("int"), F.lit(1))
-    laid = stored(found.join(sized(places), ["size", "shingle"]).groupBy("doc_id", "text_hash", "size", "n").agg(
+    laid = stored(found.join(sized(places), ["size", "shingle"]).groupBy("doc_id", "text_hash", "size", "total", "n").agg(
         F.sort_array(F.collect_set("place")).alias("places")).select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "n", _starts(F.col("places"), length, least).alias("starts")).where(
+        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "size", "n", _possible_starts(F.col("places"), length, F.col("total"), min_similarity).alias("starts")).where(
         "size(starts) > 0"), "benchmark-places")
     hashes = F.coalesce(*[F.when(F.col("size") == k, _shingles(normal_words("text"), k)) for k in sizes])
     windows = texts.join(laid, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash"))).select(

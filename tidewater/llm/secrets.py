@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewater.llm.common import stable_sample
 from tidewater.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -36,7 +36,7 @@ _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 #: Log-likelihood ratio from which a string is a secret: random is e^12 times as likely.
 MIN_RATIO = 12.0
 #: Documents whose strings the models are fitted to, and made random strings beside them.
-TRAINING_DOCUMENTS, TRAINING_STRINGS = 3000, 6000
+TRAINING_STRINGS = 6000
 
 
 def _codes(strings: list[str]) -> np.ndarray:
@@ -75,21 +75,24 @@ def compound_names(names: list[str]) -> Iterator[str]:
         yield (f"{a}_{b}_{c}_{i % 100}".lower(), f"{a.title()}{b.title()}{c.title()}{i % 10}", f"{a}-{b}/{c}-{i % 3000}".lower())[i % 3]
 
 
-def ordinary_counts(docs: DataFrame, rows: int = TRAINING_DOCUMENTS) -> np.ndarray:
-    """Character pairs in the ordinary strings of at most ``rows`` documents: all that no fixed pattern matches."""
+def ordinary_counts(docs: DataFrame) -> np.ndarray:
+    """Character pairs in the ordinary strings of all documents: all that no fixed pattern matches."""
+    size = len(ALPHABET) + 1
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(size * size, np.int64)
         for pdf in batches:
             plain = [_HEX.sub(" ", _ACCESS.sub(" ", _ASSIGN.sub(" ", t or ""))) for t in pdf["text"]]
             found = [_IDENTIFIER.findall(t) for t in plain]
             strings = [s for names in found for s in names] + [s for names in found for s in compound_names(names)]
-            yield pd.DataFrame({"counts": [pair_counts(strings).ravel()]})
+            total += pair_counts(strings).ravel()
+        yield pd.DataFrame({"pair": np.flatnonzero(total), "n": total[total > 0]})
 
-    chosen = stable_sample(docs.select("doc_id").where("doc_id IS NOT NULL"), "doc_id", rows)
-    sums = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text").mapInPandas(
-        run, "counts array<bigint>").toPandas()["counts"]
-    size = len(ALPHABET) + 1
-    return np.sum([np.zeros(size * size, np.int64), *sums], axis=0).reshape(size, size)
+    # One number for each pair of characters comes to Spark's driver.
+    sums = docs.select("text").mapInPandas(run, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    counts = np.zeros(size * size, np.int64)
+    counts[sums["pair"]] = sums["n"]
+    return counts.reshape(size, size)
 
 
 def random_parts(s: str, ratio: np.ndarray) -> list[tuple[int, int]]:
@@ -136,9 +139,12 @@ def find_secrets(text: str | None, ratio: np.ndarray) -> list[tuple[int, int, in
         s, at = m.group(), m.start()
         found += [(at + h.start(), 2, at + h.end(), at + h.start()) for h in _HEX.finditer(s)]
         strings.append((at, m.end()))
-    fixed = sorted((a, b) for a, _, b, _ in found)
-    for at, stop in strings:  # what the fixed patterns leave of each string
-        for a, b in [*((a, b) for a, b in fixed if a < stop and at < b), (stop, stop)]:
+    fixed, passed = sorted((a, b) for a, _, b, _ in found), 0
+    for at, stop in strings:  # what the fixed patterns leave of each string; both lists are in order
+        while passed < len(fixed) and fixed[passed][1] <= at:
+            passed += 1
+        inside = fixed[passed:bisect_left(fixed, (stop,))]
+        for a, b in [*((a, b) for a, b in inside if at < b), (stop, stop)]:
             if a - at >= MIN_STRING and re.search("[A-Za-z]", text[at:a]):
                 found += [(at + x, 3, at + y, at + x) for x, y in random_parts(text[at:a], ratio)]
             at = max(at, b)
