@@ -20,41 +20,58 @@ from tidewater.llm.simhash import near_duplicates
 from tidewater.sources.tables import read_table
 
 
-def _keyed(docs: DataFrame, label: str) -> DataFrame:
-    """``docs`` stored with a ``row_id`` of its own for every row; a doc_id may be missing or stand on several rows."""
-    return stored(docs.withColumn("row_id", F.monotonically_increasing_id()), label)
+def _keyed(docs: DataFrame, label: str) -> tuple[DataFrame, str]:
+    """``docs`` stored with a key of its own for every row, and that column's name; a doc_id may be missing or stand on several rows."""
+    key = _free_name(docs, "row_id")
+    return stored(docs.withColumn(key, F.monotonically_increasing_id()), label), key
+
+
+def _free_name(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``docs`` has it."""
+    while name.lower() in map(str.lower, docs.columns):
+        name += "_"
+    return name
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the line model takes for good; it is fitted on the labelled ones."""
+    """Documents that the line model takes for good; it is fitted on the labelled ones. Null and empty texts are scored as empty ones."""
     model = train_line_model(docs, read_table(spark, data_dir, "labels"))
-    return score_documents(docs, model).where("predicted = 1").select(docs.columns)
+    own = {c: f"own_{c}" for c in docs.columns if c != "text"}  # the score gets columns of its own
+    good = score_documents(docs.withColumnsRenamed(own), model).where("predicted = 1")
+    return good.select([F.col(own.get(c, c)).alias(c) for c in docs.columns])
 
 
 def keep_first_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One row of each near-duplicate group: one with the smallest id, or any if none has an id."""
-    rows = _keyed(docs, "rows-to-compare")
-    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text")).select(F.col("doc_id").alias("row_id"), "component_id")
-    first = groups.join(rows.select("row_id", "doc_id"), "row_id").groupBy("component_id").agg(
-        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_id")).alias("first")).select("first.row_id")
-    return rows.join(stored(first, "first-copies"), "row_id", "left_semi").select(docs.columns)
+    """One row of each near-duplicate group: one with the smallest id, or any if none has an id. Texts without words are one group.
+
+    Only keys and fingerprints are compared; the texts meet the list of rows to drop.
+    """
+    rows, key = _keyed(docs, "rows-to-compare")
+    groups = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text")).select(F.col("doc_id").alias(key), "component_id")
+    groups = stored(groups.join(rows.select(key, "doc_id"), key), "groups")
+    first = groups.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", key)).alias("first")).select(f"first.{key}")
+    copies = stored(groups.select(key).join(first, key, "left_anti"), "copies")
+    return rows.join(copies, key, "left_anti").select(docs.columns)
 
 
 def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rows that hold no benchmark item."""
-    rows = _keyed(docs, "rows-to-search")
-    leaks = benchmark_matches(rows.select(F.col("row_id").alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
-    return rows.join(stored(leaks.select(F.col("doc_id").alias("row_id")).distinct(), "leaks"), "row_id", "left_anti").select(docs.columns)
+    """Rows that hold no benchmark item; null and empty texts hold none."""
+    rows, key = _keyed(docs, "rows-to-search")
+    leaks = benchmark_matches(rows.select(F.col(key).alias("doc_id"), "text"), read_table(spark, data_dir, "benchmark"))
+    return rows.join(stored(leaks.select(F.col("doc_id").alias(key)).distinct(), "leaks"), key, "left_anti").select(docs.columns)
 
 
 def mask_all_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The same documents with every secret value masked and ``n_chars`` counted anew."""
+    """The same documents with every secret value masked and ``n_chars``, if there, counted anew; null texts stay null."""
     ratio = log_ratio(pair_counts(random_strings(TRAINING_STRINGS)), ordinary_counts(docs))
-    return mask_secrets(docs, ratio).withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
+    masked = mask_secrets(docs, ratio)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids in place of the text, by the model in the folder that TOKENIZER_DIR names."""
+    """Token ids in place of the text, by the model in the folder that TOKENIZER_DIR names; null counts as empty."""
     return encode_documents(docs, PieceVocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
 
 
