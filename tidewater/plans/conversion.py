@@ -43,6 +43,7 @@ from tidewater.operators.rows import dense_index, exact_count, persist_compact,
 from tidewater.plans.visits import load_visits, model_rows
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.files import read_csv, write_csv
+from tidewater.sources.tables import table_version
 
 NUMERIC = ["age", "new_user", "total_pages_visited"]
 CATEGORICAL = ["country", "source"]
@@ -190,7 +191,7 @@ _MEMO_LOCK = threading.Lock()
 
 
 def _memo_key(spark: SparkSession, data_dir: str, seed) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), str(seed))
+    return (spark.sparkContext.applicationId, data_dir.rstrip("/"), table_version(spark, data_dir, "visits"), str(seed))
 
 
 def _wf1(pred: DataFrame) -> float:

@@ -21,6 +21,7 @@ from tidewater.operators.models import r2_from
 from tidewater.operators.rows import dense_index, hash_split, persist_compact
 from tidewater.plans.housing import DATASET_COLUMNS, neighbourhood, property_dataset
 from tidewater.session import scratch_path
+from tidewater.sources.tables import table_version
 
 LABEL = "valeur_fonciere"
 CATEGORICAL = ["nature_mutation", "type_local"]
@@ -50,7 +51,7 @@ def price_features(train: DataFrame) -> list[tuple[str, str]]:
 
 def fit_price_model(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> dict:
     """Split, fit, score and save the price pipeline (memoised per session and folder)."""
-    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), seed)
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), *[table_version(spark, data_dir, t) for t in ("register", "gazetteer")], seed)
     with _LOCK:
         if key in _MEMO:
             return _MEMO[key]
