@@ -162,3 +162,19 @@ def test_pickup_silhouette_in_range(spark, small_dir):
     for r in rows:
         assert r.sample_rows == round(0.01 * n)
         assert r.silhouette is None or -1 <= r.silhouette <= 1
+
+
+def test_cells_hold_the_points_of_their_cluster(spark):
+    rows = [(0.0010, -0.0001, 5, 0), (0.0012, -0.0029, 2, 0), (0.0030, 0.0, 1, 0), (0.0030, 0.0001, 4, 1), (0.5, 0.5, 9, -1)]
+    data = spark.createDataFrame(rows, "lat double, lon double, weight bigint, cluster int")
+    got = {tuple(r)[:3]: (round(r.lat, 6), round(r.lon, 6), r.points) for r in K.cluster_cells(data, 30).collect()}
+    assert got == {(0, 0, -1): (0.0, -0.003, 7), (0, 1, 0): (0.003, 0.0, 1), (1, 1, 0): (0.003, 0.0, 4)}
+
+
+def test_dense_places_need_no_pairs(spark):
+    """A full square of points over several tiles, with a gap as wide as the distance allows."""
+    data = spark.range(700 * 60).selectExpr("id div 60 + IF(id div 60 >= 350, 4, 0) AS u", "id % 60 AS v", "1 AS weight")
+    labelled = dbscan_manhattan(data, [], "u", "v", 5, 12).groupBy("cluster").agg(F.count("*").alias("n"), F.sum(F.col("core").cast("int")).alias("core")).collect()
+    assert [(r.cluster, r.n) for r in labelled] == [(0, 42_000)] and labelled[0].core == 42_000
+    apart = dbscan_manhattan(data.withColumn("u", F.expr("IF(u >= 354, u + 1, u)")), [], "u", "v", 5, 12).groupBy("cluster").count().collect()
+    assert sorted(map(tuple, apart)) == [(0, 21_000), (1, 21_000)]

@@ -7,17 +7,19 @@ DBSCAN runs on integer coordinates (u, v) with Manhattan distance. Rotating to
 s = u + v, t = u - v turns the Manhattan ball into an axis-aligned square
 (Chebyshev distance), so a grid of cells with side eps + 1 has two useful
 properties: all points of one cell are mutual neighbours, and every neighbour
-of a point lies in its own or one of the eight adjacent cells. Each cell holds
-at most (eps + 1)^2 / 2 distinct lattice points, so the neighbour join does a
-bounded amount of work per cell no matter how dense the data is. Connected
-components are then found over cells, not points, by min-label propagation
+of a point lies in its own or one of the eight adjacent cells. Neighbours are
+counted from cumulative sums over tiles of fixed size, so a point costs the same
+no matter how dense the data is. Connected components are then found over cells, not points, by min-label propagation
 with pointer jumping, checkpointed each round.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -27,6 +29,8 @@ from tidewater.operators.rows import dense_index
 from tidewater.session import ensure_checkpoint_dir
 
 _OFFSET = 1 << 30
+#: Width of the squares in which DBSCAN counts neighbours, in coordinate units; a task holds one at a time.
+TILE_UNITS = 1024
 
 
 def weighted_points(df: DataFrame, by: list[str], x: str, y: str, weight: str = "weight") -> DataFrame:
@@ -172,14 +176,57 @@ def grouped_kmeans(points: DataFrame, by: list[str], x: str, y: str, k: int, see
 # ---------------------------------------------------------------- DBSCAN
 
 
-def _node_id(cs: Column, ct: Column) -> Column:
-    return F.shiftleft(cs + F.lit(_OFFSET), 32) + (ct + F.lit(_OFFSET))
+class _Counts:
+    """Weights of points on an integer grid, summed over any rectangle in constant time."""
 
+    def __init__(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray):
+        (self.x, i), (self.y, j) = np.unique(x, return_inverse=True), np.unique(y, return_inverse=True)
+        width = len(self.y) + 1
+        sums = np.bincount((i + 1) * width + j + 1, weight, (len(self.x) + 1) * width)
+        self.sums = sums.reshape(-1, width).cumsum(0).cumsum(1)
 
-def _halo(df: DataFrame, cs: str, ct: str) -> DataFrame:
-    offsets = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
-    return df.select("*", F.explode(offsets).alias("_o")).withColumn(
-        "_qcs", F.col(cs) + F.col("_o.a")).withColumn("_qct", F.col(ct) + F.col("_o.b")).drop("_o")
+    def within(self, x0: np.ndarray, x1: np.ndarray, y0: np.ndarray, y1: np.ndarray) -> np.ndarray:
+        """Weight from x0 to x1 and y0 to y1, ends included; an empty range has none."""
+        x0, y0 = np.searchsorted(self.x, x0), np.searchsorted(self.y, y0)
+        x1, y1 = np.maximum(np.searchsorted(self.x, x1, "right"), x0), np.maximum(np.searchsorted(self.y, y1, "right"), y0)
+        return self.sums[x1, y1] - self.sums[x0, y1] - self.sums[x1, y0] + self.sums[x0, y0]
+
+
+def _density(eps: int, min_samples: int, tile: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
+    """Core flags of a tile's own points, and the neighbouring cells with cores that they reach.
+
+    A tile comes with all points up to 2 eps around it, so its cores and those up to
+    eps outside are known. Of the core points of a cell, only one carries each link.
+    """
+    side = eps + 1
+
+    def run(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
+        s, t, weight = (pdf[c].to_numpy(np.int64) for c in ("_s", "_t", "_w"))
+        reach = lambda counts, x, y: counts.within(x - eps, x + eps, y - eps, y + eps)
+        core = reach(_Counts(s, t, weight), s, t) >= min_samples
+        low_s, low_t = key[-2] * tile, key[-1] * tile
+        inside = (s >= low_s) & (s < low_s + tile) & (t >= low_t) & (t < low_t + tile)
+        near_cores = core & (s >= low_s - eps) & (s < low_s + tile + eps) & (t >= low_t - eps) & (t < low_t + tile + eps)
+        cores = _Counts(s[near_cores], t[near_cores], np.ones(near_cores.sum(), np.int64))
+        s, t, core, weight = s[inside], t[inside], core[inside], weight[inside]
+        cs, ct = s // side, t // side
+        near = np.zeros((len(s), 9), bool)
+        for i, (a, b) in enumerate((a, b) for a in (-1, 0, 1) for b in (-1, 0, 1)):
+            x, y = (cs + a) * side, (ct + b) * side
+            near[:, i] = cores.within(np.maximum(x, s - eps), np.minimum(x + eps, s + eps), np.maximum(y, t - eps), np.minimum(y + eps, t + eps)) > 0
+        node = ((cs + _OFFSET) << 32) + ct + _OFFSET
+        own = np.flatnonzero(core)
+        linked, cell = np.unique(node[own], return_inverse=True)
+        links = np.zeros((len(linked), 9), bool)
+        np.logical_or.at(links, cell, near[own])
+        near[own] = False
+        near[own[np.unique(cell, return_index=True)[1]]] = links
+        out = pd.DataFrame({"_s": s, "_t": t, "_w": weight, "core": core, "node": node, "_near": near @ (1 << np.arange(9))})
+        for i, k in enumerate(key[:-2]):
+            out.insert(i, f"_by{i}", k)
+        return out
+
+    return run
 
 
 def connected_labels(nodes: DataFrame, edges: DataFrame, by: list[str]) -> DataFrame:
@@ -216,39 +263,32 @@ def dbscan_manhattan(points: DataFrame, by: list[str], u: str, v: str, eps: int,
     (by..., u, v, weight, core, cluster) with noise as -1 and clusters numbered
     0, 1, ... per group in the order of each cluster's smallest core (u, v).
     A border point takes the smallest cluster id among the cores within eps.
+
+    On the axes u + v and u - v the neighbourhood is a square. Each tile of the plane
+    holds cumulative sums, so a point's neighbours are counted in constant time and
+    no pair of points is ever formed, however dense a place is.
     """
-    side = eps + 1
-    s = F.col(u) + F.col(v)
-    t = F.col(u) - F.col(v)
-    pts = points.select(*by, u, v, weight, s.alias("_s"), t.alias("_t")).withColumns({
-        "_cs": F.floor(F.col("_s") / side).cast("bigint"), "_ct": F.floor(F.col("_t") / side).cast("bigint")})
-    near = (F.abs(F.col("_s") - F.col("_hs")) <= eps) & (F.abs(F.col("_t") - F.col("_ht")) <= eps)
-
-    halo = _halo(pts.select(*by, F.col("_s").alias("_hs"), F.col("_t").alias("_ht"),
-                            F.col(weight).alias("_hw"), "_cs", "_ct"), "_cs", "_ct").select(
-        *by, "_hs", "_ht", "_hw", F.col("_cs").alias("_hcs"), F.col("_ct").alias("_hct"),
-        F.col("_qcs").alias("_cs"), F.col("_qct").alias("_ct"))
-    counts = pts.join(halo, [*by, "_cs", "_ct"]).where(near).groupBy(*by, u, v).agg(
-        F.sum("_hw").alias("_nw"))
-    flagged = pts.join(counts, [*by, u, v]).withColumn("core", F.col("_nw") >= min_samples).drop("_nw")
+    tile = (eps + 1) * max(1, TILE_UNITS // (eps + 1))
+    pts = points.select(*[F.col(c).alias(f"_by{i}") for i, c in enumerate(by)], (F.col(u) + F.col(v)).alias("_s"),
+                        (F.col(u) - F.col(v)).alias("_t"), F.col(weight).cast("bigint").alias("_w"))
+    around = lambda c: F.explode(F.sequence(F.floor((F.col(c) - 2 * eps) / tile), F.floor((F.col(c) + 2 * eps) / tile)))
+    tiles = pts.withColumn("_ts", around("_s")).withColumn("_tt", around("_t"))
+    keys = [f"_by{i}" for i in range(len(by))]
+    types = "".join(f"_by{i} {points.schema[c].dataType.simpleString()}, " for i, c in enumerate(by))
+    found = tiles.groupBy(*keys, "_ts", "_tt").applyInPandas(
+        _density(eps, min_samples, tile), f"{types}_s bigint, _t bigint, _w bigint, core boolean, node bigint, _near int")
     ensure_checkpoint_dir(points.sparkSession)
-    flagged = flagged.checkpoint(eager=True)
-
-    core_halo = halo.join(
-        flagged.where("core").select(*by, F.col("_s").alias("_hs"), F.col("_t").alias("_ht")), [*by, "_hs", "_ht"],
-        "left_semi")
-    reach = pts.join(core_halo, [*by, "_cs", "_ct"]).where(near).select(
-        *by, u, v, "_cs", "_ct", "_hcs", "_hct").distinct()
-    reach = reach.join(flagged.select(*by, u, v, "core"), [*by, u, v])
-
-    core_cells = flagged.where("core").select(*by, _node_id(F.col("_cs"), F.col("_ct")).alias("node")).distinct()
-    edges = reach.where("core").select(
-        *by, _node_id(F.col("_cs"), F.col("_ct")).alias("a"), _node_id(F.col("_hcs"), F.col("_hct")).alias("b")
-    ).where(F.col("a") != F.col("b")).distinct()
+    flagged = found.select(*[F.col(k).alias(c) for k, c in zip(keys, by)], F.expr("(_s + _t) div 2").alias(u), F.expr("(_s - _t) div 2").alias(v),
+                           F.col("_w").alias(weight), "core", "node", "_near").checkpoint(eager=True)
+
+    core_cells = flagged.where("core").select(*by, "node").distinct()
+    steps = F.array(*[F.struct(F.lit(1 << i).alias("bit"), F.lit((a << 32) + b).alias("step"))
+                      for i, (a, b) in enumerate((a, b) for a in (-1, 0, 1) for b in (-1, 0, 1))])
+    near = flagged.where("_near <> 0").select("*", F.explode(steps).alias("_n")).where("_near & _n.bit <> 0").withColumn("b", F.col("node") + F.col("_n.step"))
+    edges = near.where("core AND node <> b").select(*by, F.col("node").alias("a"), "b").distinct()
     labels = connected_labels(core_cells, edges, by)
 
-    core_pts = flagged.where("core").withColumn("node", _node_id(F.col("_cs"), F.col("_ct"))).join(
-        labels, [*by, "node"])
+    core_pts = flagged.where("core").join(labels, [*by, "node"])
     firsts = core_pts.groupBy(*by, "label").agg(F.min(F.struct(F.col(u), F.col(v))).alias("_first"))
     if by:
         w = Window.partitionBy(*by).orderBy("_first")
@@ -258,10 +298,9 @@ def dbscan_manhattan(points: DataFrame, by: list[str], u: str, v: str, eps: int,
             "label", F.col("_cid").cast("int"))
     cell_cluster = labels.join(numbered, [*by, "label"]).select(*by, "node", "_cid")
 
-    border = reach.where(~F.col("core")).select(
-        *by, u, v, _node_id(F.col("_hcs"), F.col("_hct")).alias("node")).join(
+    border = near.where("NOT core").select(*by, u, v, F.col("b").alias("node")).join(
         cell_cluster, [*by, "node"]).groupBy(*by, u, v).agg(F.min("_cid").alias("_bid"))
-    own = flagged.withColumn("node", _node_id(F.col("_cs"), F.col("_ct"))).join(
+    own = flagged.drop("_near").join(
         cell_cluster.withColumnRenamed("_cid", "_own"), [*by, "node"], "left")
     out = own.join(border, [*by, u, v], "left")
     cluster = F.when(F.col("core"), F.col("_own")).otherwise(F.coalesce(F.col("_bid"), F.lit(-1)))

@@ -192,6 +192,20 @@ def pickup_dbscan(spark: SparkSession, data_dir: str, eps: int = 30, min_samples
     return density_clusters(load_pickups(spark, data_dir), [], eps, min_samples)
 
 
+def cluster_cells(labelled: DataFrame, side: int) -> DataFrame:
+    """Grid cells of ``side`` units that each cluster covers, with the points it has there; noise is left out."""
+    units = lambda c: F.floor(F.round(F.col(c) * UNITS_PER_DEGREE) / side).cast("bigint")
+    cells = labelled.where("cluster >= 0").groupBy("cluster", units("lat").alias("cell_u"), units("lon").alias("cell_v")).agg(
+        F.sum("weight").alias("points"))
+    degrees = lambda c: (F.col(c) * side / UNITS_PER_DEGREE).cast("double")
+    return cells.select("cluster", "cell_u", "cell_v", degrees("cell_u").alias("lat"), degrees("cell_v").alias("lon"), "points")
+
+
+def pickup_dbscan_cells(spark: SparkSession, data_dir: str, eps: int = 30) -> DataFrame:
+    """The cells of 0.003 degree that each density cluster covers, for drawing its outline."""
+    return cluster_cells(pickup_dbscan(spark, data_dir, eps), eps)
+
+
 def pickup_dbscan_by_slot(spark: SparkSession, data_dir: str, eps: int = 100, min_samples: int = 15) -> DataFrame:
     """Density clusters per weekday-hour slot with eps 0.01 degree and 15 samples."""
     return density_clusters(with_slot(load_pickups(spark, data_dir)), ["weekday", "hour"], eps, min_samples)
