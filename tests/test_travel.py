@@ -56,6 +56,8 @@ def test_catalog_join_and_copy(spark, small_dir, tmp_path):
     first = sorted(map(tuple, T.travel_catalog_join(spark, small_dir, database="travel_test").collect()))
     again = sorted(map(tuple, T.travel_catalog_join(spark, small_dir, database="travel_test").collect()))
     assert first == again and len(first) > 0
+    assert spark.table("travel_test.locations_weather").columns == T.destination_weather(spark, small_dir).columns
+    assert spark.table("travel_test.hotels").columns == T.hotel_listings(spark, small_dir).columns
     w = T.destination_weather(spark, small_dir)
     copy = T.travel_dataset_copy(spark, small_dir, uri=str(tmp_path / "copy"))
     assert sorted(map(tuple, copy.collect())) == sorted(map(tuple, w.collect()))
