@@ -224,7 +224,9 @@ def repair_conversations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     turns = blocks.select("conv_id", "block", F.posexplode(F.arrays_zip("roles", "texts")).alias("i", "t"))
     new = turns.groupBy("conv_id", "t.roles", F.md5("t.texts")).agg(F.min(F.struct("block", "i")).alias("first")).groupBy("first.block").agg(
         F.collect_list("first.i").alias("new"))
-    light = blocks.drop("roles", "texts").join(new, "block", "left").repartition("conv_id").sortWithinPartitions("conv_id", "block")
+    # Short rows, long searches: a stated number of partitions is not merged by size.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    light = blocks.drop("roles", "texts").join(new, "block", "left").repartition(tasks, "conv_id").sortWithinPartitions("conv_id", "block")
     audits = stored(light.mapInPandas(_audits, _AUDIT), "audits")
 
     no_turns = F.lit(None).cast("array<string>")
