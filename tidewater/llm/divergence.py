@@ -25,7 +25,7 @@ TOP_TERMS = 200
 #: Documents for each range of digests, so that the counts of a range fit a task.
 RANGE_DOCUMENTS = 5000
 #: Terms a task reads before it sends its counts, and shares it compares at a time.
-HELD_TERMS, BLOCK_SHARES = 4_000_000, 1 << 18
+HELD_TERMS, BLOCK_SHARES = 2_000_000, 1 << 18
 #: a-z for A-Z, a space for all other ASCII but letters.
 _LETTERS = bytes(c | 32 if chr(c).isalpha() else 32 for c in range(128)) + bytes(range(128, 256))
 _COUNTS = "term array<int>, source array<int>, n array<bigint>"
