@@ -100,6 +100,7 @@ def test_pieces_equal_the_library(vocabulary):
     signs = "aabbcde \t\n▁  éß门梦ﬁ　😀\x00.,!!--==__##**abcdefghijklmnopqrstuvwxyztheine  "
     texts = ["".join(rng.choices(signs, k=rng.randint(0, 60))) for _ in range(4000)]
     texts += [c * n for c in (" ", "a", "=-", "\n", "▁") for n in range(30)]
+    texts += ["".join(rng.choices(letters, k=n)) for letters in ("aehinrst", "abcdefghijklmnopqrstuvwxyz") for n in (500, 200_000)]
     for text, got in zip(texts, vocabulary.encode(texts, {})):
         ids = np.frombuffer(got, "<u4")
         expected = [sp.bos_id(), *sp.encode(text), sp.eos_id()]
@@ -207,6 +208,25 @@ def test_main_text_of_made_up_pages():
     assert main_text.page_texts([page, None, ""], trees) == ["A & B\nFirst bold line\nSecond one", "", ""]
 
 
+def test_inline_adverts_go_and_other_inline_elements_stay():
+    trees = main_text.train_page_model()
+    page = "<html><body><nav><ul><li><a href='/'>Home</a></ul></nav><article><h1>A title</h1><p>Some words %s and more.<p>The end.</article></body></html>"
+    for advert in ("<span class='ad sponsored'>Buy <span>this</span> now</span>", "<ins class='adsbygoogle'>Cheap shoes</ins>", "<a id=ad-1 href='/x'><b>Offer</a>"):
+        assert main_text.page_texts([page % advert], trees) == ["A title\nSome words and more.\nThe end."], advert
+    for part in ("<span class='highlight'>kept</span>", "<a class='external' href='/x'>kept</a>", "<code class=python>kept</code>", "<em>kept</em>"):
+        assert main_text.page_texts([page % part], trees) == ["A title\nSome words kept and more.\nThe end."], part
+
+
+def test_distrust_reaches_hosts_at_the_end_of_a_long_chain(spark):
+    names = [f"h{i}.net" for i in range(45)]
+    links = spark.createDataFrame([*zip(names, names[1:]), (names[-1], "bad.com")], "source string, target string")
+    seeds = spark.createDataFrame([("bad.com", 0, 1)], "host string, allowed int, blocked int")
+    got = {r["host"]: (r["trust"], r["distrust"]) for r in trust.spread_trust(links, seeds).collect()}
+    assert set(got) == {*names, "bad.com"}
+    for i, name in enumerate(reversed(names)):
+        assert got[name] == (0.0, pytest.approx(0.15 * 0.85 ** (i + 1), rel=1e-9))
+
+
 def test_trust_follows_links_and_distrust_runs_against_them(spark):
     pages = spark.createDataFrame([("http://GOOD.org/a",), ("https://bad.com/de/x?y",), ("http://near.net/p#q",), ("ftp://spam.net",), ("nowhere",), (None,)], "url string")
     links = spark.createDataFrame([("good.org", "near.net"), ("spam.net", "bad.com"), ("near.net", None)], "source string, target string")
@@ -226,6 +246,70 @@ def test_licences_pass_down_to_the_nearest_folder(spark):
                    "a/y.py": ("proprietary", "notice"), "z.py": (None, None), None: (None, None)}
 
 
+MIT = """The MIT License
+
+Copyright (c) 2020 A. Person
+All rights reserved.
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+BSD = """Copyright (c) 2019, A. Person. All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+* Redistributions of source code must retain the above copyright notice, this
+  list of conditions and the following disclaimer.
+
+* Redistributions in binary form must reproduce the above copyright notice,
+  this list of conditions and the following disclaimer in the documentation
+  and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY.
+"""
+BSD_NAMES = """
+* Neither the name of the copyright holder nor the names of its
+  contributors may be used to endorse or promote products derived from
+  this software without specific prior written permission.
+"""
+GPL_HEADER = """%s A tool for tests
+%s Copyright (C) 2021 A. Person
+%s
+%s This program is free software: you can redistribute it and/or modify
+%s it under the terms of the GNU %sGeneral Public License as published by
+%s the Free Software Foundation, either version %s of the License, or
+%s (at your option) any later version.
+
+start()
+"""
+
+
+def test_licence_texts_and_headers_are_named(spark):
+    header = lambda mark, kind, version: GPL_HEADER % (*[mark] * 5, kind, mark, version, mark)
+    rows = [("m/LICENSE", MIT, "clash"), ("m/LICENSE", MIT, "clash"), ("b/COPYING", BSD % BSD_NAMES, None), ("s/LICENSE.txt", BSD % "", None),
+            ("b/x.c", f"/*\n{MIT}*/\nint x;", None), ("m/g.py", header("#", "", "3"), None), ("m/h.js", header("//", "Lesser ", "2.1"), None),
+            ("m/i.py", "start()\n" + header("#", "", "3"), None), ("m/j.py", "x = 1\n# All rights reserved.", None)]
+    files = spark.createDataFrame(rows, "path string, text string, license string")
+    got = Counter((r["path"], r["license"], r["origin"]) for r in licenses.scan_licenses(files).collect())
+    assert got == Counter([
+        ("m/LICENSE", "MIT", "notice"), ("m/LICENSE", "MIT", "notice"), ("b/COPYING", "BSD-3-Clause", "notice"), ("s/LICENSE.txt", "BSD-2-Clause", "notice"),
+        ("b/x.c", "MIT", "notice"), ("m/g.py", "GPL-3.0", "notice"), ("m/h.js", "LGPL-2.1", "notice"), ("m/i.py", "MIT", "folder"),
+        ("m/j.py", "proprietary", "notice")])
+    assert licenses.scan_licenses(files.limit(0)).count() == 0
+
+
 def test_keys_joined_to_words_are_found():
     """All keys here are made up for the test."""
     rng = random.Random(9)

@@ -1,6 +1,6 @@
 """Main text of web pages, chosen by boosted trees over the nodes of the page.
 
-Every block element gets a score from gradient-boosted trees: how likely it is
+Every block element, and every inline one with a class, id or role, gets a score from gradient-boosted trees: how likely it is
 kept if its parent is, judged by tag, attribute words, depth, text and link
 density of the subtree, and its siblings. A node can only be kept with all its
 ancestors, so the best consistent choice is computed from the leaves up; a menu
@@ -31,16 +31,18 @@ RAW_TAGS = ("script", "style", "template", "noscript", "svg")
 CLOSES = {"li": ("li", "p"), "dt": ("dt", "dd", "p"), "dd": ("dt", "dd", "p"), "tr": ("tr", "td", "th", "p"), "td": ("td", "th", "p"),
           "th": ("td", "th", "p"), "option": ("option",), "body": ("head", "title")}
 #: Words in class, id and role that tell what an element is for.
-ATTRIBUTE_WORDS = ("ad ads advert advertisement article banner body breadcrumb comment comments consent content contentinfo cookie "
+ATTRIBUTE_WORDS = ("ad ads adsbygoogle advert advertisement article banner body breadcrumb comment comments consent content contentinfo cookie "
                    "copyright entry footer form header login main menu meta modal nav navbar navigation newsletter notice popup post "
                    "promo related reply search share sidebar social sponsored story subscribe text toolbar widget").split()
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:\"[^\"]*\"|'[^']*'|[^'\">])*+)>|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)([^>]*)>|<[!?][^>]*>",
                   re.S)
 _ATTRIBUTE = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-_FEATURE = {name: i for i, name in enumerate([*BLOCK_TAGS, *(f".{w}" for w in ATTRIBUTE_WORDS)])}
+#: Stands for the tag of every inline element.
+INLINE = "*"
+_FEATURE = {name: i for i, name in enumerate([*BLOCK_TAGS, INLINE, *(f".{w}" for w in ATTRIBUTE_WORDS)])}
 N_FEATURES = len(_FEATURE) + 14
 
-TRAINING_PAGES, ROUNDS, DEPTH, RATE = 600, 40, 3, 0.4
+TRAINING_PAGES, ROUNDS, DEPTH, RATE = 600, 60, 3, 0.4
 
 
 class Node(NamedTuple):
@@ -50,21 +52,38 @@ class Node(NamedTuple):
     depth: int
 
 
+def attribute_words(attributes: str) -> frozenset[str]:
+    """The words in class, id and role."""
+    return frozenset(w for a in _ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", a.lower()) if w)
+
+
 def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str, bool]]]:
-    """Block elements in page order, and pieces of text as (node, block number, raw text, inside a link).
+    """Elements in page order, and pieces of text as (node, block number, raw text, inside a link).
 
-    Text pieces with one block number stand on one line. Missing end tags are
+    Elements are blocks, and inline ones that a class, id or role tells apart. Text
+    pieces with one block number stand on one line. Missing end tags are
     supplied; an element left open ends with its parent. As in browsers, the body
     opens with the first text or block outside the head if its tag is missing, and
     what follows its end tag still belongs to it.
     """
     nodes, pieces = [Node("html", frozenset(), -1, 0)], []
     stack, block, links, at = [0], 0, 0, 0
+    inline: list[tuple[str, int, bool]] = []  # open inline elements: tag, length of the stack before, whether a node
+
+    def open_node(tag: str, words: frozenset[str]) -> None:
+        nodes.append(Node(tag, words, stack[-1], len(stack)))
+        stack.append(len(nodes) - 1)
+
+    def close_to(length: int) -> None:
+        del stack[length:]
+        while inline and inline[-1][1] + inline[-1][2] > length:
+            inline.pop()
 
     def open_body() -> None:
         if nodes[stack[-1]].tag in ("html", "head"):
             nodes.append(Node("body", frozenset(), 0, 1))
             stack[1:] = [len(nodes) - 1]
+            inline.clear()
 
     while at < len(page):
         m = _TAG.search(page, at)
@@ -83,32 +102,45 @@ def parse(page: str) -> tuple[list[Node], list[tuple[int, int, str, bool]]]:
             if not closing and not attributes.endswith("/"):
                 end_tag = re.compile(rf"</{name}\s*>", re.I).search(page, at)
                 at = end_tag.end() if end_tag else len(page)
-        elif name == "a":
-            links = 0 if closing else 1
         elif name == "br":
             pieces.append((stack[-1], block, " ", False))
-        elif name in _FEATURE:
+        elif name not in _FEATURE:
+            if name == "a":
+                links = 0 if closing else 1
+            if closing:
+                i = next((i for i in range(len(inline) - 1, -1, -1) if inline[i][0] == name), None)
+                if i is not None:
+                    length = next((length for _, length, is_node in inline[i:] if is_node), len(stack))
+                    del inline[i:]
+                    close_to(length)
+            elif name not in VOID_TAGS and not attributes.endswith("/"):
+                words = attribute_words(attributes)
+                if words:
+                    open_body()
+                inline.append((name, len(stack), bool(words)))
+                if words:
+                    open_node(INLINE, words)
+        else:
             block += 1
             if closing:
                 depth = next((i for i in range(len(stack) - 1, 0, -1) if nodes[stack[i]].tag == name), None)
                 if depth:
-                    del stack[depth + (name == "body"):]
+                    close_to(depth + (name == "body"))
             elif name not in VOID_TAGS and name != "html" and not (name == "body" and any(nodes[i].tag == "body" for i in stack)):
                 if name not in ("head", "title", "body"):
                     open_body()
-                # A paragraph ends where another block starts.
-                while len(stack) > 1 and nodes[stack[-1]].tag in CLOSES.get(name, ("p",)):
-                    stack.pop()
-                tokens = frozenset(w for a in _ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", a.lower()) if w)
-                nodes.append(Node(name, tokens, stack[-1], len(stack)))
-                stack.append(len(nodes) - 1)
+                # A paragraph ends where another block starts, with the inline elements in it.
+                while nodes[stack[above := next(i for i in range(len(stack) - 1, -1, -1) if nodes[stack[i]].tag != INLINE)]].tag in CLOSES.get(name, ("p",)):
+                    close_to(above)
+                open_node(name, attribute_words(attributes))
     return nodes, pieces
 
 
 def node_features(nodes: list[Node], pieces: list[tuple[int, int, str, bool]]) -> np.ndarray:
     """One row of yes-or-no features for each node."""
     n = len(nodes)
-    text, linked, inside, children = [0] * n, [0] * n, [1] * n, [0] * n
+    text, linked, children = [0] * n, [0] * n, [0] * n
+    inside = [int(node.tag != INLINE) for node in nodes]
     for node, _, s, link in pieces:
         size = len(s.strip())
         text[node] += size
@@ -119,7 +151,7 @@ def node_features(nodes: list[Node], pieces: list[tuple[int, int, str, bool]]) -
         text[up] += text[i]
         linked[up] += linked[i]
         inside[up] += inside[i]
-        children[up] += 1
+        children[up] += nodes[i].tag != INLINE
         same[up, nodes[i].tag] = same.get((up, nodes[i].tag), 0) + 1
     out = np.zeros((n, N_FEATURES), np.uint8)
     base = len(_FEATURE)
@@ -129,7 +161,7 @@ def node_features(nodes: list[Node], pieces: list[tuple[int, int, str, bool]]) -
         for w in node.words:
             if (k := _FEATURE.get("." + w)) is not None:
                 row[k] = 1
-        density, links, siblings = text[i] / inside[i], linked[i] / max(text[i], 1), same.get((node.parent, node.tag), 1)
+        density, links, siblings = text[i] / max(inside[i], 1), linked[i] / max(text[i], 1), same.get((node.parent, node.tag), 1)
         row[base:] = (links > 0.3, links > 0.7, density > 10, density > 40, density > 120, text[i] > 0, text[i] > 100, text[i] > 500,
                       node.depth > 2, node.depth > 4, node.depth > 7, siblings > 1, siblings > 4, children[i] > 3)
     return out
@@ -169,11 +201,15 @@ def kept_nodes(nodes: list[Node], score: np.ndarray) -> list[bool]:
     """The likeliest choice in which every kept node's parent is kept.
 
     A score is the log-odds of keeping a node whose parent is kept, so what lies
-    below a dropped node adds nothing to either side.
+    below a dropped node adds nothing to either side. Inline elements have no say in
+    whether their block is kept, and the body always is.
     """
     keep_log, drop_log = (-np.logaddexp(0, -score)).tolist(), (-np.logaddexp(0, score)).tolist()
     for i in range(len(nodes) - 1, 0, -1):
-        keep_log[nodes[i].parent] += max(keep_log[i], drop_log[i])
+        if nodes[i].tag == "body":
+            drop_log[i] = -np.inf
+        elif nodes[i].tag != INLINE:
+            keep_log[nodes[i].parent] += max(keep_log[i], drop_log[i])
     keep = [True] * len(nodes)  # the page itself
     for i in range(1, len(nodes)):
         keep[i] = keep_log[i] > drop_log[i] and keep[nodes[i].parent]
@@ -182,7 +218,8 @@ def kept_nodes(nodes: list[Node], score: np.ndarray) -> list[bool]:
 
 def _labelled_page(rng: random.Random) -> str:
     """A made-up page; elements that hold main text or parts of it carry the attribute ``data-keep``."""
-    text = lambda n: " ".join("".join(rng.choices("aeionrst", k=rng.randint(1, 9))) for _ in range(rng.randint(1, n)))
+    size = rng.choice([0.1, 0.3, 1, 1])  # some pages are short all through
+    text = lambda n: " ".join("".join(rng.choices("aeionrst", k=rng.randint(1, 9))) for _ in range(rng.randint(1, max(3, round(n * size)))))
     link = lambda: f'<a href="/{text(1)}">{text(3)}</a>'
     named = lambda *names: f'{rng.choice(["class", "id"])}="{rng.choice(names)}{rng.choice(["", "", " box", "-wrap", "-1"])}"'
     menu = lambda: "<ul>" + "".join(f"<li>{link()}</li>" for _ in range(rng.randint(2, 9))) + "</ul>"
@@ -201,12 +238,17 @@ def _labelled_page(rng: random.Random) -> str:
                                             f'<{(t := rng.choice(["div", "article", "li"]))} class="comment">{lines()}</{t}>' for _ in range(rng.randint(1, 5))) + "</div>"]),
         "share": lambda: f'<div {named("share", "social", "meta")}>{link()} {link()}</div>',
     }
+    within = lambda: rng.choice([  # inline parts: adverts and share links, and others that belong to the text
+        lambda: f'<{(t := rng.choice(["span", "ins", "a", "b"]))} {named("ad", "ads", "adsbygoogle", "advert", "advertisement", "sponsored", "promo")}>{text(20)}</{t}>',
+        lambda: f'<span {named("share", "social", "popup", "subscribe", "newsletter")}>{rng.choice([link(), text(6)])}</span>',
+        *[lambda: f'<{(t := rng.choice(["span", "a", "em", "i", "b", "code"]))} {named("text", "term", "link", "name", "story", "entry", "content", "main")} data-keep>{text(12)}</{t}>'] * 3])()
     some = lambda n: "".join(junk[k]() for k in rng.choices(list(junk), k=rng.randint(0, n)))
     k = " data-keep"
     block = lambda: rng.choice([
         f"<p{k}>{text(90)}</p>", f"<p{k}>{text(4)}</p>", f"<p{k}>{text(700)}</p>", f"<p{k}><b>{text(300)}</p>", f"<p{k}><b>{text(30)}<br>{text(20)}</p>", f"<h2{k}>{text(8)}</h2>", f"<blockquote{k}><p{k}>{text(40)}</p></blockquote>",
         f"<ul{k}>" + "".join(f"<li{k}>{text(15)}</li>" for _ in range(rng.randint(2, 6))) + "</ul>", f"<pre{k}>{text(30)}</pre>", f"<div{k}>{text(60)}</div>",
-        f"<table{k}><tr{k}><td{k}>{text(5)}</td><td{k}>{text(5)}</td></tr></table>", f"<p{k}>{text(30)} {link()} {text(20)}</p>", f"<figure{k}><figcaption{k}>{text(9)}</figcaption></figure>"])
+        f"<table{k}><tr{k}><td{k}>{text(5)}</td><td{k}>{text(5)}</td></tr></table>", f"<p{k}>{text(30)} {link()} {text(20)}</p>",
+        f"<p{k}>{text(30)} {within()} {text(20)}</p>", f"<p{k}>{text(60)} {within()} {text(5)} {within()} {within()}</p>", f"<li{k}>{within()} {within()} {text(9)}</li>", f"<figure{k}><figcaption{k}>{text(9)}</figcaption></figure>"])
     body = f"<h1{k}>{text(9)}</h1>" + "".join(block() + (some(1) if rng.random() < 0.15 else "") for _ in range(rng.randint(1, 9)))
     shell = rng.choice([f"<article{k}>%s</article>", f"<main{k}>%s</main>", f"<main{k}><article{k}>%s</article></main>", f"<section{k}>%s</section>",
                         f'<div {named("content", "article", "post", "entry", "story", "main", "body", "text")}{k}>%s</div>',

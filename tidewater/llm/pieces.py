@@ -70,14 +70,17 @@ class PieceVocabulary:
         self.slots[slot] = np.arange(len(order))
         crowded = np.flatnonzero(self.slots[slot] != np.arange(len(order)))
         self.crowded, self.crowded_at = np.append(self.keys[crowded], 2**62), np.append(crowded, len(order)).astype(np.int32)
-        # After such a merge a neighbouring pair may rank as high, so only the leftmost place is merged at a time.
+        # After such a merge a pair beside it may rank as high, and then goes before the places further right.
         own = np.full(self.unknown + 1, NO_RANK, np.int64)
         own[merged] = rank
-        self.one_by_one = np.zeros(len(ranks) + 1, bool)
+        self.may_react = np.zeros(len(ranks) + 1, bool)
         for part in (left, right):
-            self.one_by_one[own[part][(own[part] != NO_RANK) & (rank <= own[part])]] = True
+            self.may_react[own[part][(own[part] != NO_RANK) & (rank <= own[part])]] = True
         by_rank = np.unique(np.stack([rank, merged]), axis=1)[0] if pairs else np.zeros(0, np.int64)
-        self.one_by_one[by_rank[1:][by_rank[1:] == by_rank[:-1]]] = True
+        self.may_react[by_rank[1:][by_rank[1:] == by_rank[:-1]]] = True
+        # Characters that stand side by side in no piece are never joined, so long words fall apart there.
+        self.side_by_side = np.unique(np.array([symbol[a] * (self.unknown + 1) + symbol[b] for p in normal for a, b in zip(p, p[1:])
+                                                if a in symbol and b in symbol] + [2**62], np.int64))
         self.lines_apart = not any("\n" in p for p in normal)
 
         self.runs = re.compile(f"\n[^{SPACE}\n]*|{SPACE}+[^{SPACE}\n]*" if self.lines_apart else f"{SPACE}+[^{SPACE}]*")
@@ -101,12 +104,30 @@ class PieceVocabulary:
             slot[rest] = np.where(self.crowded[at] == key[rest], self.crowded_at[at], len(self.rank) - 1)
         return np.where(same_word, slot, len(self.rank) - 1)
 
+    def _before_reactions(self, hit: np.ndarray, word: np.ndarray, sym: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """Which places can merge at once: those up to the first of each word whose merge makes a pair that ranks as high."""
+        rank, merged, last = self.rank[pair[hit]], self.merged[pair[hit]], len(sym) - 1
+        before, after = np.maximum(hit - 1, 0), np.minimum(hit + 2, last)
+        left = sym[before]
+        joined = np.flatnonzero(np.diff(hit) == 2) + 1  # the place to the left has merged by then
+        left[joined] = merged[joined - 1]
+        reacts = (self.rank[self._pairs(left, merged, (word[before] == word[hit]) & (hit > 0))] <= rank) | (
+            self.rank[self._pairs(merged, sym[after], (word[after] == word[hit]) & (hit + 2 <= last))] <= rank)
+        earlier = np.cumsum(reacts) - reacts
+        first = np.append(True, word[hit][1:] != word[hit][:-1])
+        return earlier == earlier[first][np.cumsum(first) - 1]
+
     def encode_words(self, words: list[str]) -> list[bytes]:
         """The piece ids of each word, as little-endian unsigned 32-bit integers."""
         codes = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32)
-        word = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64, len(words)))
+        in_word = np.repeat(np.arange(len(words), dtype=np.int32), np.fromiter(map(len, words), np.int64, len(words)))
         sym = self.of_char[codes]
-        unknown = np.unique(word[sym == self.unknown])
+        unknown = np.unique(in_word[sym == self.unknown])
+        chars = sym[:-1].astype(np.int64) * (self.unknown + 1) + sym[1:]
+        apart = (self.side_by_side[np.searchsorted(self.side_by_side, chars)] != chars) | (in_word[1:] != in_word[:-1])
+        starts = np.flatnonzero(np.append(True, apart)) if len(sym) else np.zeros(0, np.int64)
+        part_word = in_word[starts]
+        word = np.repeat(np.arange(len(starts), dtype=np.int32), np.diff(np.append(starts, len(sym))))  # the part of a word
         pair = np.append(self._pairs(sym[:-1], sym[1:], word[1:] == word[:-1]), len(self.rank) - 1)[: len(sym)]
         done = []
         while len(sym):
@@ -122,8 +143,9 @@ class PieceVocabulary:
             # Of touching places every second one merges, counted from the left.
             new_run = np.append(True, np.diff(hit) != 1)
             run_start = hit[new_run][np.cumsum(new_run) - 1]
-            first = np.append(True, word[hit][1:] != word[hit][:-1])
-            hit = hit[np.where(self.one_by_one[rank[hit]], first, (hit - run_start) % 2 == 0)]
+            hit = hit[(hit - run_start) % 2 == 0]
+            if self.may_react[rank[hit]].any():
+                hit = hit[self._before_reactions(hit, word, sym, pair)]
             sym[hit] = self.merged[pair[hit]]
             keep[hit + 1] = False
             hit = np.cumsum(keep)[hit] - 1
@@ -136,7 +158,7 @@ class PieceVocabulary:
             return [b""] * len(words)
         word, sym, codes = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
-        word, sym, codes = word[order], sym[order], codes[order]
+        word, sym, codes = part_word[word[order]], sym[order], codes[order]
         ends = np.searchsorted(word, np.arange(len(words) + 1)) * 4
         flat = sym.astype("<u4").tobytes()
         out = [flat[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist())]
