@@ -310,6 +310,13 @@ def test_licence_texts_and_headers_are_named(spark):
     assert licenses.scan_licenses(files.limit(0)).count() == 0
 
 
+def test_counted_strings_do_not_depend_on_blocks(spark, docs, nothing, monkeypatch):
+    whole = secrets.ordinary_counts(docs)
+    monkeypatch.setattr(secrets, "COUNTED_CHARS", 50)
+    assert (secrets.ordinary_counts(docs.repartition(7)) == whole).all() and whole.sum() > 0
+    assert secrets.ordinary_counts(nothing).sum() == 0
+
+
 def test_keys_joined_to_words_are_found():
     """All keys here are made up for the test."""
     rng = random.Random(9)

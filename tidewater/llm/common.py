@@ -12,7 +12,7 @@ from tidewater.session import scratch_path
 
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
-#: Rows sent to Python at a time while a table is stored; whole texts of more rows fill an executor's memory.
+#: Rows sent to Python at a time while a table is stored or counted; whole texts of more rows fill an executor's memory.
 STORED_BATCH_ROWS = 1000
 
 
@@ -49,6 +49,11 @@ def released_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     return _setting(spark, _CLEANUP, "true")
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Send few rows to Python at a time in the queries inside the block."""
+    return _setting(spark, _BATCH_ROWS, str(STORED_BATCH_ROWS))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
@@ -57,7 +62,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = scratch_path(spark, label)
-    with released_shuffles(spark), _setting(spark, _BATCH_ROWS, str(STORED_BATCH_ROWS)):
+    with released_shuffles(spark), small_batches(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -13,12 +13,14 @@ import random
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.llm.common import small_batches, text_blocks
 from tidewater.sources.tables import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -35,8 +37,10 @@ SEPARATORS = "+/_=-"
 _IDENTIFIER = re.compile(r"[A-Za-z0-9+/_=-]{3,}")
 #: Log-likelihood ratio from which a string is a secret: random is e^12 times as likely.
 MIN_RATIO = 12.0
-#: Documents whose strings the models are fitted to, and made random strings beside them.
+#: Made random strings that their model is fitted to.
 TRAINING_STRINGS = 6000
+#: Characters of text whose strings are held at a time while they are counted.
+COUNTED_CHARS = 300_000
 
 
 def _codes(strings: list[str]) -> np.ndarray:
@@ -47,9 +51,9 @@ def _codes(strings: list[str]) -> np.ndarray:
 
 
 def pair_counts(strings: list[str]) -> np.ndarray:
-    """How often each character follows each other one, or the start, in ``strings``."""
+    """How often each character follows each other one, or the start, in ``strings``; the end counts as the next start."""
     size = len(ALPHABET) + 1
-    codes = _codes(strings)
+    codes = _codes([*strings, ""] if strings else [])
     return np.bincount(codes[:-1] * size + codes[1:], minlength=size * size).reshape(size, size)
 
 
@@ -82,14 +86,14 @@ def ordinary_counts(docs: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(size * size, np.int64)
         for pdf in batches:
-            plain = [_HEX.sub(" ", _ACCESS.sub(" ", _ASSIGN.sub(" ", t or ""))) for t in pdf["text"]]
-            found = [_IDENTIFIER.findall(t) for t in plain]
-            strings = [s for names in found for s in names] + [s for names in found for s in compound_names(names)]
-            total += pair_counts(strings).ravel()
+            for block in text_blocks(pdf["text"].tolist(), COUNTED_CHARS):
+                found = [_IDENTIFIER.findall(_HEX.sub(" ", _ACCESS.sub(" ", _ASSIGN.sub(" ", t or "")))) for t in block]
+                total += pair_counts([s for names in found for s in chain(names, compound_names(names))]).ravel()
         yield pd.DataFrame({"pair": np.flatnonzero(total), "n": total[total > 0]})
 
     # One number for each pair of characters comes to Spark's driver.
-    sums = docs.select("text").mapInPandas(run, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    with small_batches(docs.sparkSession):
+        sums = docs.select("text").mapInPandas(run, "pair int, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(size * size, np.int64)
     counts[sums["pair"]] = sums["n"]
     return counts.reshape(size, size)
