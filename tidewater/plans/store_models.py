@@ -1,4 +1,4 @@
-"""Linear models of weekly store sales: least squares, ridge, coefficients and fold scans.
+"""Linear models of weekly store sales: least squares, ridge and fold scans.
 
 Both models are fitted from sums of products (``tidewater.operators.linear``).
 Every store has an indicator of its own; these are eliminated from the equations
@@ -17,9 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions.columns import DEFAULT_SEED, seeded_hash
-from tidewater.operators.linear import (
-    Moments, level_terms, moments_by, r2_of, r2_of_products, solve_products, solve_ridge, sse, summed_products,
-)
+from tidewater.operators.linear import level_terms, r2_of_products, solve_products, summed_products
 from tidewater.operators.rows import at_or_below, dense_index, exact_count, smallest_k_cutoff
 from tidewater.plans.store import FEATURE_COLUMNS, feature_steps
 
@@ -57,7 +55,7 @@ class SalesEncoding:
             feats.append((f"num__{c}", (x - F.lit(m)) / F.lit(s) if s else F.lit(0.0)))
         for c in self.categories:
             for v in self.categories[c][1:]:
-                feats.append((f"cat__{c}_{v}", F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))))
+                feats.append((f"cat__{c}_{int(v)}", F.when(F.col(c) == F.lit(v), F.lit(1.0)).otherwise(F.lit(0.0))))
         return feats
 
 
@@ -80,30 +78,7 @@ def random_split(df: DataFrame, key: str, test_fraction: float = 0.2, seed: int
     return staged.withColumn("split", F.when(at_or_below("_h", key, cut), "test").otherwise("train")).drop("_h")
 
 
-def _scores(m_train: Moments, m_test: Moments, b: float, w: np.ndarray, p: int) -> dict:
-    r2_train = r2_of(m_train, b, w)
-    r2_test = r2_of(m_test, b, w)
-    n = m_test.n
-    adj = None if r2_test is None or n - p - 1 <= 0 else 1 - (1 - r2_test) * (n - 1) / (n - p - 1)
-    return {"r2_train": r2_train, "r2_test": r2_test,
-            "rmse_test": math.sqrt(sse(m_test, b, w) / n) if n else None, "adj_r2_test": adj}
-
-
-def fitted_models(spark: SparkSession, data_dir: str, seed: int | str = DEFAULT_SEED):
-    """Split, encoding, moments and the two fitted models (used by the reports below)."""
-    data = random_split(_features_with_key(spark, data_dir), "_key", 0.2, seed)
-    enc = SalesEncoding(data.where(F.col("split") == "train"))
-    feats = enc.features()
-    shift = data.where(F.col("split") == "train").agg(F.avg(LABEL)).collect()[0][0] or 0.0
-    mom = moments_by(data, [e for _, e in feats], F.col(LABEL), ["split"], shift)
-    p = len(feats)
-    empty = Moments(0.0, np.zeros(p), np.zeros((p, p)), 0.0, 0.0, np.zeros(p))
-    m_train, m_test = mom.get(("train",), empty), mom.get(("test",), empty)
-    models = {name: solve_ridge(m_train, alpha) for name, alpha in (("linear", 0.0), ("ridge", 1.0))}
-    return feats, m_train, m_test, models
-
-
-def _row_vector(enc: SalesEncoding, shift: float) -> list[Column]:
+def row_vector(enc: SalesEncoding, shift: float) -> list[Column]:
     """(1, features without the store indicators, label less ``shift``)."""
     return [F.lit(1.0), *[e for _, e in enc.features()], F.col(LABEL) - F.lit(shift)]
 
@@ -114,7 +89,7 @@ def store_sales_regression(spark: SparkSession, data_dir: str, seed: int | str =
     train = data.where(F.col("split") == "train")
     enc = SalesEncoding(train, ["holiday_flag"])
     first, stores, shift = train.agg(F.min("store"), F.count_distinct("store"), F.avg(LABEL)).collect()[0]
-    g = _row_vector(enc, shift or 0.0)
+    g = row_vector(enc, shift or 0.0)
     p = len(g)
     products = summed_products(data, g, ["split"])
 
@@ -144,30 +119,6 @@ def store_sales_regression(spark: SparkSession, data_dir: str, seed: int | str =
                                        "r2_test double, rmse_test double, adj_r2_test double")
 
 
-def store_coefficients(spark: SparkSession, data_dir: str, model: str = "ridge") -> DataFrame:
-    """Named coefficients of a fitted model, largest absolute value first."""
-    feats, _, _, models = fitted_models(spark, data_dir)
-    _, w = models[model]
-    rows = sorted(((n, float(c)) for (n, _), c in zip(feats, w)), key=lambda t: -abs(t[1]))
-    return spark.createDataFrame([(i + 1, n, c) for i, (n, c) in enumerate(rows)],
-                                 "rank int, feature string, coefficient double")
-
-
-def refit_top_features(spark: SparkSession, data_dir: str, top: int = 5, alpha: float = 1.0) -> DataFrame:
-    """Refit ridge on the ``top`` features with the largest coefficients; report its scores."""
-    feats, m_train, m_test, models = fitted_models(spark, data_dir)
-    _, w = models["ridge"]
-    keep = sorted(range(len(w)), key=lambda i: -abs(w[i]))[:top]
-
-    def sub(m: Moments) -> Moments:
-        return Moments(m.n, m.sx[keep], m.sxx[np.ix_(keep, keep)], m.sy, m.syy, m.sxy[keep])
-
-    b2, w2 = solve_ridge(sub(m_train), alpha)
-    s = _scores(sub(m_train), sub(m_test), b2, w2, len(keep))
-    return spark.createDataFrame([(",".join(feats[i][0] for i in keep), s["r2_train"], s["r2_test"])],
-                                 "features string, r2_train double, r2_test double")
-
-
 def _fold_bounds(n: int, k: int) -> list[int]:
     q, r = divmod(n, k)
     bounds, start = [], 0
@@ -193,7 +144,7 @@ def store_sales_cross_validation(spark: SparkSession, data_dir: str, k_min: int
     seg = Bucketizer(splits=splits, inputCol="_posd", outputCol="_seg").transform(
         ranked.withColumn("_posd", F.col("_pos").cast("double")))
     first, shift = data.agg(F.min("store"), F.avg(LABEL)).collect()[0]
-    g = _row_vector(enc, shift or 0.0)
+    g = row_vector(enc, shift or 0.0)
     p = len(g)
     seg = seg.select("store", F.col("_seg").cast("int").alias("_seg"), *[x.alias(f"g{i}") for i, x in enumerate(g)]).persist()
     g = [F.col(f"g{i}") for i in range(p)]
