@@ -178,3 +178,12 @@ def test_dense_places_need_no_pairs(spark):
     assert [(r.cluster, r.n) for r in labelled] == [(0, 42_000)] and labelled[0].core == 42_000
     apart = dbscan_manhattan(data.withColumn("u", F.expr("IF(u >= 354, u + 1, u)")), [], "u", "v", 5, 12).groupBy("cluster").count().collect()
     assert sorted(map(tuple, apart)) == [(0, 21_000), (1, 21_000)]
+
+
+def test_clusters_reach_over_tiles_without_sending_points_through_the_driver(spark):
+    """A winding line of places through many tiles is one cluster, and no join with the points copies a table to all tasks."""
+    data = spark.range(4000).selectExpr("id % 2 AS g", "id AS u", "IF(id div 700 % 2 = 0, id % 700, 700 - id % 700) AS v", "3 AS weight")
+    labelled = dbscan_manhattan(data, ["g"], "u", "v", 4, 6)
+    assert {(r.cluster, r.core) for r in labelled.collect()} == {(0, True)}
+    last_join = next(x for x in labelled._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x)
+    assert "SortMergeJoin" in last_join
