@@ -187,3 +187,12 @@ def test_clusters_reach_over_tiles_without_sending_points_through_the_driver(spa
     assert {(r.cluster, r.core) for r in labelled.collect()} == {(0, True)}
     last_join = next(x for x in labelled._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in x)
     assert "SortMergeJoin" in last_join
+
+
+def test_summary_reads_the_labelled_points_once(spark):
+    rows = [(0, 5, 3, 0), (0, 5, 4, 0), (0, 5, 9, 1), (0, 5, 4, -1), (6, 23, 2, -1)]
+    summary = K.cluster_summary(spark.createDataFrame(rows, "weekday int, hour int, weight bigint, cluster int"))
+    got = {(r.weekday, r.hour): tuple(r)[3:] for r in summary.collect()}
+    assert len(got) == 168 and got[0, 5] == (20, 2, 4, 20.0, 9) and got[6, 23] == (2, 0, 2, 100.0, 0) and got[3, 3] == (0, 0, 0, None, 0)
+    initial = summary._jdf.queryExecution().optimizedPlan().toString()
+    assert initial.count("LogicalRDD") + initial.count("LocalRelation") == 1
