@@ -196,3 +196,15 @@ def test_summary_reads_the_labelled_points_once(spark):
     assert len(got) == 168 and got[0, 5] == (20, 2, 4, 20.0, 9) and got[6, 23] == (2, 0, 2, 100.0, 0) and got[3, 3] == (0, 0, 0, None, 0)
     initial = summary._jdf.queryExecution().optimizedPlan().toString()
     assert initial.count("LogicalRDD") + initial.count("LocalRelation") == 1
+
+
+def test_labellings_share_their_distances(spark):
+    """Each labelling gets the score that it has alone, and the distances of two blocks are taken once."""
+    from tidewater.operators import cluster
+
+    data = spark.range(300).selectExpr("double(id * 37 % 101) AS x", "double(id * 53 % 89) AS y", "id % 3 AS a", "id % 7 div 2 AS b", "0 AS one")
+    both = {r.labelling: (r.rows, round(r.silhouette, 12)) for r in cluster.silhouettes(data, "x", "y", ["a", "b", "one"], block_rows=70).collect()}
+    assert both["one"] == (300, 0.0)
+    for c in ("a", "b"):
+        alone = cluster.silhouette(data, "x", "y", c, block_rows=1000).first()
+        assert both[c] == (alone.rows, round(alone.silhouette, 12))
