@@ -83,6 +83,17 @@ def test_delay_thresholds_survive_restart(spark):
     assert got == expected
 
 
+def test_small_files_share_a_trigger(spark):
+    root = tempfile.mkdtemp(prefix="slot-files-")
+    for i in range(6):
+        _drop(f"{root}/in/pickups.parquet", f"{i}.parquet", _pickups([("4/6/2026 0:11:00", 40.7, -73.9, "B1", "raw-data-apr2026.csv")]))
+    before = set(os.listdir(spark.conf.get("spark.checkpoint.dir")))
+    assert [tuple(r) for r in counts.pickup_slot_counts_stream(spark, f"{root}/in").collect()] == [(0, 0, 6)]
+    kept = spark.conf.get("spark.checkpoint.dir")
+    made = next(x for x in os.listdir(kept) if x not in before and x.startswith("pickup-slot-stream"))
+    assert len([x for x in os.listdir(f"{kept}/{made}/checkpoint/commits") if x.isdigit()]) == 1
+
+
 def test_thresholds_stream_matches_sql(spark, small_dir):
     compare_with_sql(counts.rental_delay_thresholds_stream(spark, small_dir), small_dir,
                      counts.RENTAL_DELAY_THRESHOLDS_STREAM_SQL)

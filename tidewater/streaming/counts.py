@@ -43,7 +43,7 @@ def pickup_slot_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     same sink and checkpoint would add only files that arrived since.
     """
     root = scratch_path(spark, "pickup-slot-stream")
-    run_to_end(slot_count_stream(spark, data_dir, f"{root}/sink", f"{root}/checkpoint", max_files_per_trigger=1))
+    run_to_end(slot_count_stream(spark, data_dir, f"{root}/sink", f"{root}/checkpoint"))
     return read_slot_counts(spark, f"{root}/sink")
 
 
