@@ -66,7 +66,7 @@ def read_delay_thresholds(spark: SparkSession, sink: str) -> DataFrame:
 def rental_delay_thresholds_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late returns above each threshold per check-in type, maintained by a checkpointed stream."""
     root = scratch_path(spark, "delay-threshold-stream")
-    run_to_end(delay_partial_stream(spark, data_dir, f"{root}/sink", f"{root}/checkpoint", max_files_per_trigger=1))
+    run_to_end(delay_partial_stream(spark, data_dir, f"{root}/sink", f"{root}/checkpoint"))
     return read_delay_thresholds(spark, f"{root}/sink")
 
 
