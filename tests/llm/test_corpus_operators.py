@@ -237,6 +237,22 @@ def test_trust_follows_links_and_distrust_runs_against_them(spark):
         "nowhere": ("", "", None, "allow"), None: ("", "", None, "allow")}
 
 
+def test_links_are_read_from_the_pages(spark, tmp_path):
+    """Made-up pages: links with and without a host, in comments, scripts and attributes, and a page that moves its base."""
+    page = ("<!-- <a href='http://no.net/'> --><script>'<a href=http://no.net/>'</script><A title='a > b' data-href=http://no.net HREF=\"//Near.net/x?a=1&amp;b=2\">"
+            "<a href='/own'><a href=' http://bad.com/de/ '><a name=x><a href=http://near.net>")
+    moved = "<base href='//far.net/c/'><base href='http://no.net'><a href=d><a href='mailto:x@no.net'><a " + "x='1' " * 20_000 + "href='http://near.net'>"
+    pages = spark.createDataFrame([("https://good.org/a/b", page), ("http://moved.org", moved), (None, page), ("http://empty.org", None)], "url string, html string")
+    assert sorted(map(tuple, trust.page_links(pages).collect())) == [
+        ("good.org", "bad.com"), ("good.org", "near.net"), ("good.org", "near.net"), ("moved.org", "far.net"), ("moved.org", "near.net")]
+    rows = [(1, "http://good.org/a", "<a href='http://near.net/'>"), (2, "http://near.net/p", "<a href='/q'>"), (3, "http://spam.net/p", "<a href='http://bad.com/x'>"),
+            (4, "http://bad.com/de/x", None), (5, None, "<a href='http://bad.com/x'>"), (6, "http://alone.net/", "")]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(str(tmp_path / "pages.parquet"))
+    got = {r["page_id"]: (r["rule"], r["verdict"], r["trust"]) for r in trust.page_verdicts(spark, str(tmp_path)).collect()}
+    assert {k: v[:2] for k, v in got.items()} == {1: ("org/", "allow"), 2: (None, "allow"), 3: (None, "block"), 4: ("com/de/", "block"), 5: (None, "allow"), 6: (None, "allow")}
+    assert got[2][2] == pytest.approx(0.15 * 0.85) and got[6][2] is None
+
+
 def test_licences_pass_down_to_the_nearest_folder(spark):
     files = spark.createDataFrame([
         ("a/LICENSE", "Released under the MIT License."), ("a/b/c/x.py", "plain text"), ("a/b/COPYING", "Licensed under the Apache License, Version 2.0"),
