@@ -78,3 +78,18 @@ def test_ensembles(spark, small_dir):
     assert ((bag.votes * 2 > 10).astype(int) == bag.predicted).all()
     ada = CV.adaboost_classifier(spark, small_dir, rounds=10).toPandas()
     assert (ada.error < 0.5).all() and len(ada) >= 1
+
+
+def test_cuts_of_several_hashes_are_those_of_each(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions.columns import seeded_hash
+    from tidewater.operators.rows import ALL_ROWS, smallest_k_cutoff, smallest_k_cutoffs
+
+    rows = spark.range(3000).withColumnRenamed("id", "visit_id")
+    hashes = [seeded_hash("visit_id", b) for b in range(3)]
+    assert smallest_k_cutoffs(rows, hashes, "visit_id", 700) == [smallest_k_cutoff(rows.withColumn("_h", h), "_h", "visit_id", 700) for h in hashes]
+    same = [F.lit("a" * 32), hashes[0]]
+    assert smallest_k_cutoffs(rows, same, "visit_id", 5)[0] == ("a" * 32, 4)
+    assert smallest_k_cutoffs(rows, same, "visit_id", 3001) == [ALL_ROWS] * 2
+    assert smallest_k_cutoffs(rows, same, "visit_id", 0) == [None] * 2

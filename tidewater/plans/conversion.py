@@ -39,7 +39,7 @@ from tidewater.operators.models import (
     run_parallel,
     stratified_folds,
 )
-from tidewater.operators.rows import dense_index, exact_count, persist_compact, stratified_hash_split
+from tidewater.operators.rows import at_or_below, dense_index, exact_count, persist_compact, smallest_k_cutoffs, stratified_hash_split
 from tidewater.plans.visits import load_visits, model_rows
 from tidewater.session import ensure_checkpoint_dir
 from tidewater.sources.files import read_csv, write_csv
@@ -404,23 +404,20 @@ def stacking_ensemble(spark: SparkSession, data_dir: str, seed: int | str = DEFA
 def balanced_bagging(spark: SparkSession, data_dir: str, members: int = 10, seed: int | str = DEFAULT_SEED,
                      max_depth: int = 5) -> DataFrame:
     """Trees on all positives plus an equal random draw of negatives each; majority vote."""
-    from tidewater.operators.rows import at_or_below, smallest_k_cutoff
-
     ensure_checkpoint_dir(spark)
     train, enc, test = _train_test_features(spark, data_dir, seed)
-    positives = train.where(F.col(LABEL) == 1)
-    n_pos = positives.count()
-    negatives = train.where(F.col(LABEL) == 0)
+    n_pos = train.where(F.col(LABEL) == 1).count()
+    cuts = smallest_k_cutoffs(train.where(F.col(LABEL) == 0), [seeded_hash("visit_id", b) for b in range(members)], "visit_id", n_pos)
+    # One table serves all members: the distinct rows, and how often each member draws them.
+    hashed = train.where(F.col(LABEL).isin(0, 1)).withColumns({f"_h{b}": seeded_hash("visit_id", b) for b in range(members)})
+    drawn = [F.count_if((F.col(LABEL) == 1) | at_or_below(f"_h{b}", "visit_id", cut)).cast("double").alias(f"_n{b}") for b, cut in enumerate(cuts)]
+    samples = persist_compact(encoded(hashed.groupBy(*RAW, LABEL).agg(*drawn), enc))
 
     def member(b: int):
-        hashed = negatives.withColumn("_h", seeded_hash("visit_id", b))
-        cut = smallest_k_cutoff(hashed, "_h", "visit_id", n_pos)
-        sample = hashed.where(at_or_below("_h", "visit_id", cut)).drop("_h").unionByName(positives)
-        model = DecisionTreeClassifier(maxDepth=max_depth, seed=b, weightCol=WEIGHT).fit(
-            encoded(compress(sample), enc))
-        return model
+        return DecisionTreeClassifier(maxDepth=max_depth, seed=b, weightCol=f"_n{b}").fit(samples.where(F.col(f"_n{b}") > 0))
 
     models = run_parallel([lambda b=b: member(b) for b in range(members)], WORKERS)
+    samples.unpersist()
     scored = test
     for b, m in enumerate(models):
         scored = _strip(m.transform(scored).withColumn(f"m{b}", F.col("prediction").cast("int")))
