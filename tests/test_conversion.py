@@ -93,3 +93,22 @@ def test_cuts_of_several_hashes_are_those_of_each(spark):
     assert smallest_k_cutoffs(rows, same, "visit_id", 5)[0] == ("a" * 32, 4)
     assert smallest_k_cutoffs(rows, same, "visit_id", 3001) == [ALL_ROWS] * 2
     assert smallest_k_cutoffs(rows, same, "visit_id", 0) == [None] * 2
+
+
+def test_folds_follow_the_hash_order_without_ordering_all_rows(spark, capsys):
+    import hashlib
+
+    from pyspark.sql import functions as F
+
+    from tidewater.operators.models import stratified_folds
+
+    rows = spark.range(2000).select(F.col("id").alias("k"), F.when(F.col("id") % 7 > 0, F.col("id") % 2).alias("y"))
+    folds = stratified_folds(rows, "k", "y", 3, 42)
+    expected = {}
+    for y in (0, 1, None):
+        keys = sorted((k for k in range(2000) if (k % 2 if k % 7 else None) == y), key=lambda k: hashlib.md5(f"42:{k}".encode()).hexdigest())
+        expected |= {k: (y, i % 3) for i, k in enumerate(keys)}
+    assert {r["k"]: (r["y"], r["fold"]) for r in folds.collect()} == expected
+    folds.explain()
+    plan = capsys.readouterr().out
+    assert "Range (" in plan and "rangepartitioning" not in plan

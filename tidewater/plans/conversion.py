@@ -264,7 +264,9 @@ def conversion_scoring(spark: SparkSession, data_dir: str, output_csv: str | Non
     visits = load_visits(spark, data_dir)
     fit_rows = model_rows(visits)
     enc = ConversionEncoding(fit_rows)
-    model = cand.build().fit(encoded(compress(fit_rows), enc))
+    merged = persist_compact(encoded(compress(fit_rows), enc))
+    model = cand.build().fit(merged)
+    merged.unpersist()
     unlabelled = visits.where(F.col(LABEL).isNull())
     pred = model.transform(PipelineModel(stages=enc.stages()).transform(unlabelled))
     out = pred.select("visit_id", F.col("prediction").cast("int").alias("converted"))
